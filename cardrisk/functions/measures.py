@@ -115,13 +115,13 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
 
 def month_label(ts: Column) -> Column:
     """'yyyy-MM' of a zone-less time, built from its fields (no zone shift)."""
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def hour_label(ts: Column) -> Column:
     """'yyyy-MM-dd HH' clock-hour label of a zone-less time."""
-    return F.format_string("%04d-%02d-%02d %02d", F.year(ts), F.month(ts),
-                           F.dayofmonth(ts), F.hour(ts))
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d-%02d %02d", F.year(ts), F.month(ts),
+                                                  F.dayofmonth(ts), F.hour(ts)))
 
 
 # Full English weekday names, Sunday first, matching dayofweek() 1..7.
@@ -129,7 +129,7 @@ WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday
 
 
 def weekday_name(day_no: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), day_no)
+    return F.when(day_no.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), day_no))
 
 
 def ntz_epoch_seconds(ts: Column) -> Column:
