@@ -360,3 +360,33 @@ def key_cardinality(spark, data_dir):
 
 def approx_key_cardinality(spark, data_dir):
     return layout.approx_key_cardinality(_facts(spark, data_dir))
+
+
+# Combined views ---------------------------------------------------------------
+
+def card_risk_features(spark, data_dir):
+    from cardrisk.plans import dashboards
+    return dashboards.card_risk_features(_facts(spark, data_dir))
+
+
+def merchant_risk_scorecard(spark, data_dir):
+    from cardrisk.plans import dashboards
+    return dashboards.merchant_risk_scorecard(_facts(spark, data_dir))
+
+
+# Loading jobs that write --------------------------------------------------------
+
+def load_star_schema(spark, data_dir):
+    from cardrisk.plans import load
+    return load.load_star_schema(read_staged(spark, data_dir), scratch_path(spark, "warehouse"))
+
+
+def merge_staged_into_facts(spark, data_dir):
+    from cardrisk.plans import load
+    return load.merge_staged_into_facts(read_staged(spark, data_dir), scratch_path(spark, "facts"))
+
+
+def incremental_csv_load(spark, data_dir):
+    from cardrisk.plans import ingest
+    return ingest.incremental_csv_load(read_table(spark, data_dir, "card_txn_csv"),
+                                       scratch_path(spark, "csv-load"))
