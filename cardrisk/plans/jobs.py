@@ -390,3 +390,37 @@ def incremental_csv_load(spark, data_dir):
     from cardrisk.plans import ingest
     return ingest.incremental_csv_load(read_table(spark, data_dir, "card_txn_csv"),
                                        scratch_path(spark, "csv-load"))
+
+
+# Streaming jobs, run to the end of the landed rows --------------------------------
+
+def _staged_changes(spark, data_dir, run_root):
+    from cardrisk.streaming import versions
+    staged = versions.staged_stream(spark, f"{data_dir.rstrip('/')}/card_txn_staged*.parquet")
+    log = f"{run_root}/changes"
+    versions.start_version_log(staged, log, f"{run_root}/_checkpoints/changes").awaitTermination()
+    return log
+
+
+def stream_staged_to_facts(spark, data_dir):
+    from cardrisk.streaming import facts
+    root = scratch_path(spark, "stream-facts")
+    return facts.current_facts(spark, _staged_changes(spark, data_dir, root))
+
+
+def stream_daily_fraud_totals(spark, data_dir):
+    from cardrisk.streaming import daily_totals, versions
+    root = scratch_path(spark, "stream-daily")
+    log = _staged_changes(spark, data_dir, root)
+    daily_totals.start_daily_totals(versions.change_log_stream(spark, log), f"{root}/totals",
+                                    f"{root}/_checkpoints/totals").awaitTermination()
+    return daily_totals.final_totals(spark, f"{root}/totals")
+
+
+def stream_velocity_alerts(spark, data_dir):
+    from cardrisk.streaming import velocity, versions
+    root = scratch_path(spark, "stream-velocity")
+    log = _staged_changes(spark, data_dir, root)
+    velocity.start_velocity_alerts(versions.change_log_stream(spark, log), f"{root}/alerts",
+                                   f"{root}/_checkpoints/alerts").awaitTermination()
+    return velocity.final_alerts(spark, f"{root}/alerts")
