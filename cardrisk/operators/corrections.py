@@ -37,10 +37,34 @@ def rejected_corrections(fixes: DataFrame) -> DataFrame:
     return classify_corrections(fixes).where(F.col("reason").isNotNull())
 
 
-def apply_label_corrections(facts: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Fact rows with valid corrections applied; others unchanged, row count kept."""
+def corrected_rows(facts: DataFrame, fixes: DataFrame) -> DataFrame:
+    """All columns of ``facts`` with valid corrections applied to ``is_fraud``.
+
+    Valid corrections are one row per ``trans_num`` and few compared with the
+    facts; the join leaves the fact side's partitioning to AQE (broadcast of
+    the corrections when small).
+    """
     valid = (classify_corrections(fixes).where(F.col("reason").isNull())
              .select("trans_num", F.col("is_fraud").alias("_new")))
-    rows = fact_table(facts).join(valid, "trans_num", "left")
+    rows = facts.join(valid, "trans_num", "left")
     return rows.withColumn("is_fraud", F.coalesce(F.col("_new"), F.col("is_fraud")).cast("tinyint")) \
-        .drop("_new").select(*fact_table(facts).columns)
+        .drop("_new").select(*facts.columns)
+
+
+def apply_label_corrections(facts: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Fact rows with valid corrections applied; others unchanged, row count kept."""
+    return fact_table(corrected_rows(facts, fixes))
+
+
+def write_corrected_snapshot(facts: DataFrame, fixes: DataFrame, path: str,
+                             rejected_path: str | None = None) -> DataFrame:
+    """Write the corrected facts to a new ``path`` (inputs untouched) and read them back.
+
+    Rejected corrections go to ``rejected_path`` with their reason.  The
+    write refuses an existing path, so a published snapshot is never
+    overwritten; readers switch to ``path`` once this returns.
+    """
+    apply_label_corrections(facts, fixes).write.mode("errorifexists").parquet(path)
+    if rejected_path:
+        rejected_corrections(fixes).write.mode("overwrite").parquet(rejected_path)
+    return facts.sparkSession.read.parquet(path)

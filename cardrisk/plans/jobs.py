@@ -424,3 +424,23 @@ def stream_velocity_alerts(spark, data_dir):
     velocity.start_velocity_alerts(versions.change_log_stream(spark, log), f"{root}/alerts",
                                    f"{root}/_checkpoints/alerts").awaitTermination()
     return velocity.final_alerts(spark, f"{root}/alerts")
+
+
+# Batches, refresh and model --------------------------------------------------------
+
+def report_request_batch(spark, data_dir):
+    from cardrisk.plans import report_batch
+    return report_batch.report_request_batch(_facts(spark, data_dir), read_report_requests(spark, data_dir),
+                                             scratch_path(spark, "reports"))
+
+
+def nightly_refresh(spark, data_dir):
+    import datetime as dt
+    from cardrisk.plans import nightly
+    return nightly.nightly_refresh(spark, data_dir, scratch_path(spark, "nightly"), dt.date.today().isoformat())
+
+
+def fraud_risk_model(spark, data_dir):
+    from cardrisk.plans import model
+    root = scratch_path(spark, "risk-model")
+    return model.fraud_risk_model(_facts(spark, data_dir), f"{root}/model", f"{root}/scores")
