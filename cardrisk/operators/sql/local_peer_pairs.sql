@@ -1,0 +1,10 @@
+WITH profile AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cc_num
+      ORDER BY trans_date_trans_time DESC NULLS LAST, trans_num DESC) AS _p
+    FROM f WHERE cc_num IS NOT NULL) WHERE _p = 1),
+named AS (SELECT cc_num, city, state,
+  CASE WHEN "first" IS NULL OR "last" IS NULL THEN NULL ELSE "first" || ' ' || "last" END AS name
+  FROM profile WHERE city IS NOT NULL AND state IS NOT NULL)
+SELECT a.city, a.state, a.cc_num AS card_a, b.cc_num AS card_b, a.name AS customer_a, b.name AS customer_b
+FROM named a JOIN named b ON a.city = b.city AND a.state = b.state AND a.cc_num < b.cc_num
+ORDER BY a.state, a.city, card_a, card_b LIMIT 20

@@ -24,5 +24,5 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_columns_follow_reference_sql(spark, sf001, duck, name):
     df = getattr(jobs, name)(spark, sf001)
-    cols = [d[0] for d in duck.execute(reference_sql(name) + " LIMIT 0").description]
+    cols = [d[0] for d in duck.execute(f"SELECT * FROM ({reference_sql(name)}) LIMIT 0").description]
     assert df.columns == cols
