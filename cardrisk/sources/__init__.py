@@ -1,4 +1,4 @@
-"""Reading staged transactions, raw CSV lines, corrections and report requests."""
+"""Reading staged transactions, raw CSV lines and files, corrections and report requests."""
 
 from cardrisk.sources.staging import (
     FACT_COLUMNS, LAYOUT_COLUMNS, STAGED_SCHEMA, clean_merchant_name, fact_rows,
