@@ -108,3 +108,15 @@ def test_load_star_schema_writes_only_clean_input(spark, tmp_path):
     assert result["customers_pk"]["violations"] == 2
     assert not any(r["written"] for r in result.values())
     assert spark.table(f"{db}.transactions").count() == 3
+
+
+@pytest.mark.parametrize("by", ["cc_num", "merchant_name", "trans_date_trans_time", "is_fraud",
+                                "is_fraud,txn_month"])
+def test_write_clustered_keeps_every_row(spark, sf0001, tmp_path, by):
+    from cardrisk.operators import layout
+    facts = fact_rows(read_staged(spark, sf0001))
+    out = layout.write_clustered(facts, _fresh(tmp_path, "clustered"), by=by)
+    assert _rows(out, FACT_COLUMNS) == _rows(facts, FACT_COLUMNS)
+    card = facts.agg(F.max("cc_num")).first()[0]
+    assert _rows(out.where(F.col("cc_num") == card), FACT_COLUMNS) == \
+        _rows(facts.where(F.col("cc_num") == card), FACT_COLUMNS)
