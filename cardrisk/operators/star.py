@@ -118,6 +118,29 @@ def load_counts(staged: DataFrame, customers: DataFrame, merchants: DataFrame,
     return out
 
 
+def merchant_category_conflicts(staged: DataFrame) -> DataFrame:
+    """Merchant names staged under more than one category, one row per (name, category).
+
+    Every staged row with a merchant and a category counts, repeats and old
+    versions included, since the question is what the feeds sent.  Each row
+    gives the rows staged under that category and their first and last
+    arrival, so the master record can be fixed towards the category still
+    being sent.  The (name, category) counts aggregate map-side first; the
+    per-name window then runs over one row per category only, so a merchant
+    holding a third of all rows never sits whole in one task.
+    """
+    per_category = (staged.where(F.col("merchant").isNotNull() & F.col("category").isNotNull())
+                    .groupBy(clean_merchant_name(F.col("merchant")).alias("merchant_name"),
+                             "category")
+                    .agg(F.count(F.lit(1)).alias("staged_rows"),
+                         F.min("arrived_at").alias("first_arrived_at"),
+                         F.max("arrived_at").alias("last_arrived_at")))
+    per_name = Window.partitionBy("merchant_name")
+    return (per_category
+            .withColumn("categories_for_name", F.count(F.lit(1)).over(per_name))
+            .where(F.col("categories_for_name") > 1))
+
+
 # Validation rules of a staged row, as (name, predicate); names in ascending order.
 def _staged_rules() -> list[tuple[str, Column]]:
     def outside(c: str, bound: int) -> Column:

@@ -69,6 +69,10 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.check_constraints(customers, merchants, transactions)
 
 
+def merchant_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.merchant_category_conflicts(read_staged(spark, data_dir))
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, customers, merchants, transactions = _star(spark, data_dir)
     return star.load_counts(staged, customers, merchants, transactions)
