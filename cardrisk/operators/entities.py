@@ -40,6 +40,33 @@ def card_profiles(facts: DataFrame, *extra_aggs: Column) -> DataFrame:
                       *[c for c in agg.columns if c not in ("cc_num", "_p")])
 
 
+def card_profile_changes(facts: DataFrame) -> DataFrame:
+    """Cards seen with more than one holder profile, one row per (card, profile).
+
+    A profile is the full set of ``PROFILE_COLUMNS`` (NULLs equal to each
+    other).  Each row gives the purchase at which the profile first appears
+    (earliest ``trans_date_trans_time``, NULL last, then lowest
+    ``trans_num``), its purchase count, and ``profile_seq`` numbering the
+    card's profiles by first appearance.  The (card, profile) aggregate runs
+    map-side first, so a hot card is reduced to one row per profile before
+    the per-card window.
+    """
+    first_purchase = F.struct(F.col(TS).isNull().alias("_tn"), F.col(TS).alias("_t"),
+                              F.col("trans_num").isNull().alias("_kn"),
+                              F.col("trans_num").alias("_k"))
+    profiles = (facts.where(F.col("cc_num").isNotNull())
+                .groupBy("cc_num", *PROFILE_COLUMNS)
+                .agg(F.min(first_purchase).alias("_first"),
+                     F.count(F.lit(1)).alias("purchases")))
+    per_card = Window.partitionBy("cc_num")
+    return (profiles.withColumn("profiles_for_card", F.count(F.lit(1)).over(per_card))
+            .where(F.col("profiles_for_card") > 1)
+            .select("cc_num", F.row_number().over(per_card.orderBy("_first")).alias("profile_seq"),
+                    *PROFILE_COLUMNS, F.col("_first._t").alias("first_seen_at"),
+                    F.col("_first._k").alias("first_trans_num"), "purchases",
+                    "profiles_for_card"))
+
+
 def largest_transactions(facts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest amounts (ties by ``trans_num``): a top-k, not a full sort."""
     return (facts.where(F.col("amt").isNotNull())

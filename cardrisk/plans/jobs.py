@@ -183,6 +183,10 @@ def local_peer_pairs(spark, data_dir):
     return entities.local_peer_pairs(_facts(spark, data_dir))
 
 
+def card_profile_changes(spark, data_dir):
+    return entities.card_profile_changes(_facts(spark, data_dir))
+
+
 def customer_directory(spark, data_dir):
     return entities.customer_directory(_facts(spark, data_dir))
 
