@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # PySpark otherwise records the Python call site of every function call
+    # (several JVM round trips each) for error messages; wide plans such as
+    # the CSV parser spent seconds of driver time on it per build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
