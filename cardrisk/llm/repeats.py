@@ -41,7 +41,12 @@ _SHARD = 1 << 20
 
 _WHOLE, _OPEN, _SEEN = 0, 1, 2
 _LOCAL = "kind int, anchor long, content long, id long, tag int, start int, size int, mixed boolean"
-_RESOLVED = "id long, tag int, start int, size int, anchor long, window long, shard int"
+_RESOLVED = "id long, tag int, start int, size int, anchor long, slice int, run binary"
+
+# A window of a shard's run: its hash and where it stands first.  Runs are cut
+# by the top bits of the hash, so that one anchor's merge spreads over tasks.
+_WINDOW = np.dtype([("hash", "<u8"), ("id", "<i8"), ("tag", "<i4"), ("start", "<i4")])
+_SLICE_BITS = 6
 
 
 def _runs(*columns: np.ndarray) -> np.ndarray:
@@ -99,19 +104,36 @@ def _local_segments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
 
 
 def _batch(columns, schema: str) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
+    kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}
     fields = [x.split() for x in schema.split(", ")]
     return pa.RecordBatch.from_arrays(
-        [pa.array(c.astype(kinds[t].to_pandas_dtype(), copy=False), kinds[t]) for c, (_, t) in zip(columns, fields)],
+        [pa.array(c if t == "binary" else c.astype(kinds[t].to_pandas_dtype(), copy=False), kinds[t])
+         for c, (_, t) in zip(columns, fields)],
         names=[name for name, _ in fields])
 
 
+def _span_batch(ids, tags, starts, sizes) -> pa.RecordBatch:
+    none = np.zeros(len(ids), np.int64)
+    return _batch([ids, tags, starts, sizes, none, none - 1, [None] * len(ids)], _RESOLVED)
+
+
+def _run_batch(anchors: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    """Windows as sorted runs, one row for each anchor and slice."""
+    order = np.lexsort((windows["hash"], anchors))
+    anchors, windows = anchors[order], windows[order]
+    slices = (windows["hash"] >> np.uint64(64 - _SLICE_BITS)).astype(np.int64)
+    cuts = np.flatnonzero(np.append(_runs(anchors, slices), True))
+    first, none = cuts[:-1], np.zeros(len(cuts) - 1, np.int64)
+    return _batch([none, none, none, none, anchors[first], slices[first],
+                   [windows[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]], _RESOLVED)
+
+
 def _earliest(place: np.ndarray, head: np.ndarray) -> np.ndarray:
     """The smallest ``place`` of each run that starts at a True of ``head``, for every member."""
     return np.minimum.reduceat(place, np.flatnonzero(head))[np.cumsum(head) - 1]
 
 
-def _resolve(group: pa.Table, width: int) -> pa.RecordBatch:
+def _resolve(group: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
     """Windows of open segments that also start earlier in the same shard."""
     data, bounds = joined(group.column("bytes").combine_chunks())
     ids, tags, starts, anchors, shards = (
@@ -123,7 +145,7 @@ def _resolve(group: pa.Table, width: int) -> pa.RecordBatch:
     # Suffixes shorter than a window share less than one with either neighbour.
     order, text, head = order[whole], text[whole], (shared < width)[whole]
     if not len(order):
-        return _batch([order] * 7, _RESOLVED)
+        return
     head[0] = True
     at = starts[text] + order - bounds[text]
     document = np.unique(np.stack([ids, tags], 1), axis=0, return_inverse=True)[1].ravel()
@@ -132,14 +154,13 @@ def _resolve(group: pa.Table, width: int) -> pa.RecordBatch:
     seen = place > first
     # Of segments dealt over several shards, the earliest windows go on to the merge.
     onward = np.flatnonzero((place == first) & (shards[text] >= 0))
-    s = _spans(ids[text[seen]], tags[text[seen]], at[seen], at[seen], width)
-    none = np.zeros(len(s[0]), np.int64)
-    hashes = RangeHash(mix(octets(data)))(order[onward], order[onward] + width).view(np.int64)
-    onward = text[onward], at[onward]
-    columns = [np.concatenate(x) for x in (
-        (s[0], ids[onward[0]]), (s[1], tags[onward[0]]), (s[2], onward[1]), (s[3], np.full(len(hashes), width)),
-        (none, anchors[onward[0]]), (none, hashes), (none - 1, shards[onward[0]]))]
-    return _batch(columns, _RESOLVED)
+    yield _span_batch(*_spans(ids[text[seen]], tags[text[seen]], at[seen], at[seen], width))
+    if len(onward):
+        windows = np.empty(len(onward), _WINDOW)
+        windows["hash"] = RangeHash(mix(octets(data)))(order[onward], order[onward] + width)
+        windows["id"], windows["tag"] = ids[text[onward]], tags[text[onward]]
+        windows["start"] = at[onward]
+        yield _run_batch(anchors[text[onward]], windows)
 
 
 def _resolve_shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -156,35 +177,43 @@ def _resolve_shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
         at = 0
         for cut, following in zip(cuts[1:], np.append(cuts[2:], cuts[-1])):
             if sizes[following] - sizes[at] > _SHARD or cut == cuts[-1]:
-                yield _resolve(rows.slice(at, cut - at), width)
+                yield from _resolve(rows.slice(at, cut - at), width)
                 at = cut
         held = rows.slice(at).to_batches()
     if held:
-        yield _resolve(pa.Table.from_batches(held), width)
+        yield from _resolve(pa.Table.from_batches(held), width)
 
 
-def _merge_shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Windows of one shard that an earlier place in another shard also has."""
-    batches = list(batches)
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches)
-    ids, tags, starts, anchors, windows, shards = (
-        longs(rows.column(c).combine_chunks()) for c in ("id", "tag", "start", "anchor", "window", "shard"))
-    document = np.unique(np.stack([ids, tags], 1), axis=0, return_inverse=True)[1].ravel()
-    place = (document << 32) + starts
-    key = mix(anchors.view(np.uint64)) ^ windows.view(np.uint64)
-    order = np.lexsort((key, shards))
-    edges = np.flatnonzero(np.append(_runs(shards[order]), True))
-    runs = [order[a:b] for a, b in zip(edges[:-1], edges[1:])]
-    distinct = np.unique(key)
+def _merge_runs(runs: list[np.ndarray], width: int) -> pa.RecordBatch:
+    """Windows of one run that an earlier place in another run also has."""
+    every = np.concatenate(runs)
+    document = np.unique(np.stack([every["id"], every["tag"]], 1), axis=0, return_inverse=True)[1].ravel()
+    place = (document << 32) + every["start"]
+    distinct = np.unique(every["hash"])
+    at = np.searchsorted(distinct, every["hash"])
     first = np.full(len(distinct), np.iinfo(np.int64).max)
-    for run in runs:
-        np.minimum.at(first, np.searchsorted(distinct, key[run]), place[run])
-    seen = place > first[np.searchsorted(distinct, key)]
-    s = _spans(ids[seen], tags[seen], starts[seen], starts[seen], width)
-    none = np.zeros(len(s[0]), np.int64)
-    yield _batch([*s, none, none, none - 1], _RESOLVED)
+    begin = 0
+    for run in runs:  # a run holds each window once
+        own = slice(begin, begin + len(run))
+        first[at[own]] = np.minimum(first[at[own]], place[own])
+        begin += len(run)
+    seen = every[place > first[at]]
+    return _span_batch(*_spans(seen["id"], seen["tag"], seen["start"].astype(np.int64),
+                               seen["start"].astype(np.int64), width))
+
+
+def _merge_shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Merge the runs of each anchor and slice; rows come ordered by them."""
+    runs, current = [], None
+    for batch in batches:
+        for key in zip(*(batch.column(c).to_pylist() for c in ("anchor", "slice", "run"))):
+            if key[:2] != current:
+                if len(runs) > 1:
+                    yield _merge_runs(runs, width)
+                runs, current = [], key[:2]
+            runs.append(np.frombuffer(key[2], _WINDOW))
+    if len(runs) > 1:
+        yield _merge_runs(runs, width)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,11 +279,11 @@ def repeated_spans(documents: DataFrame, width: int = 100, per_shard: int = 20_0
                         F.expr("substring(bytes, w.start + 1, w.size)").alias("bytes")))
     resolved = written(passages.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
                        .mapInArrow(lambda it: _resolve_shards(it, width), _RESOLVED), "repeats-resolved")
-    merged = (resolved.where("shard >= 0").repartition("anchor", "window")
+    merged = (resolved.where("slice >= 0").repartition("anchor", "slice").sortWithinPartitions("anchor", "slice")
               .mapInArrow(lambda it: _merge_shards(it, width), _RESOLVED))
     spans = ["id", "tag", "start", "size"]
     return (facts.where(F.col("kind") == _SEEN).select(spans)
-            .unionAll(resolved.where("shard < 0").select(spans)).unionAll(merged.select(spans)))
+            .unionAll(resolved.where("slice < 0").select(spans)).unionAll(merged.select(spans)))
 
 
 def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
