@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.llm.repeats import remove_repeats
+from cardrisk.llm.urls import judge_urls
+
+#: Host, path and verdict of the standing url rules.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +26,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(_documents(spark, data_dir)).select(
         F.col("document.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's url."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), rules).withColumnRenamed("id", "page_id")
