@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.llm.quality import verdict
 from cardrisk.llm.repeats import remove_repeats
+from cardrisk.llm.simhash import near_duplicates
 from cardrisk.llm.urls import judge_urls
 
 #: Host, path and verdict of the standing url rules.
@@ -28,6 +30,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it.
+
+    The base rule rejects texts under 20 words and those with over 30% of
+    their words in repeated passages.
+    """
+    judged = _documents(spark, data_dir).select("doc_id", verdict(F.col("text")).alias("verdict"))
+    counts = F.col("verdict.counts")
+    base_failed = (counts["n_words"] < 20) | (100 * counts["n_repeat_words"] > 30 * counts["n_words"])
+    return judged.select(
+        "doc_id", *[counts[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        base_failed.alias("base_failed"), (~base_failed & (F.size("verdict.failed") == 0)).alias("kept"),
+        F.col("verdict.failed").alias("failed"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id of its near-duplicate group."""
+    return near_duplicates(_documents(spark, data_dir)).select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's url."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

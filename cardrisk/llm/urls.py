@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys sampled to place the range edges.
+# Keys sampled, about, to place the range edges.
 _SAMPLE = 4096
 
 _ROW = "bucket int, key string, page boolean, id long, host string, path string, verdict string"
@@ -51,7 +51,8 @@ def sort_key(host: Column) -> Column:
 
 def _edges(keys: DataFrame, ranges: int) -> list[str]:
     """Edges that cut the keys into about ``ranges`` even parts; a frequent key repeats."""
-    found = sorted(r[0] for r in keys.orderBy(F.rand(7)).limit(_SAMPLE).collect())
+    share = min(1.0, _SAMPLE / max(1, keys.count()))
+    found = sorted(r[0] for r in keys.sample(share, seed=7).collect())
     return [found[len(found) * k // ranges] for k in range(1, ranges)] if found else []
 
 
