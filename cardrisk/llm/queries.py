@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.llm.pieces import decode, encode, read_model
 from cardrisk.llm.quality import verdict
 from cardrisk.llm.repeats import remove_repeats
 from cardrisk.llm.simhash import near_duplicates
@@ -23,6 +26,20 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives its text back."""
+    model = read_model(_tokenizer("piece_bpe_32k.model"))
+    encoded = encode(_documents(spark, data_dir).select("doc_id", "text"), model)
+    return decode(encoded, model).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that occur earlier."""
     return remove_repeats(_documents(spark, data_dir)).select(
