@@ -306,7 +306,7 @@ def encode(df: DataFrame, model: bytes, text_column: str = "text", into: str = "
     if into in df.columns:
         raise ValueError(f"column {into} is there already")
     return df.mapInArrow(lambda it: _encode(it, model, text_column, into),
-                         T.StructType(df.schema.fields).add(into, T.ArrayType(T.IntegerType())))
+                         T.StructType([*df.schema.fields, T.StructField(into, T.ArrayType(T.IntegerType()))]))
 
 
 def decode(df: DataFrame, model: bytes, ids_column: str = "piece_ids", into: str = "decoded") -> DataFrame:
@@ -314,4 +314,4 @@ def decode(df: DataFrame, model: bytes, ids_column: str = "piece_ids", into: str
     if into in df.columns:
         raise ValueError(f"column {into} is there already")
     return df.mapInArrow(lambda it: _decode(it, model, ids_column, into),
-                         T.StructType(df.schema.fields).add(into, "string"))
+                         T.StructType([*df.schema.fields, T.StructField(into, T.StringType())]))

@@ -11,7 +11,9 @@ from cardrisk.llm.pieces import decode, encode, read_model
 from cardrisk.llm.quality import verdict
 from cardrisk.llm.repeats import remove_repeats
 from cardrisk.llm.simhash import near_duplicates
+from cardrisk.llm.tokens import read_tokens, write_tokens
 from cardrisk.llm.urls import judge_urls
+from cardrisk.session import scratch_path
 
 #: Host, path and verdict of the standing url rules.
 URL_RULES = [
@@ -69,6 +71,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("component").alias("component_id"))
 
 
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids stand in the written corpus, and their checksum."""
+    with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    path = scratch_path(spark, "token-shards")
+    write_tokens(_documents(spark, data_dir), path, definition, end_id=1)
+    return read_tokens(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's url."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
