@@ -38,6 +38,8 @@ _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 # Kinds of model and piece in a model file.
 _UNIGRAM, _BYTE_PAIR = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = range(1, 7)
+# Words a task keeps for its next block of texts, and bytes of such a block.
+_KNOWN_WORDS, _BLOCK = 400_000, 1 << 22
 # What an unknown character costs below the lowest score.
 _UNKNOWN_PENALTY = 10.0
 
@@ -87,6 +89,8 @@ class Vocabulary:
         self.longest = max(map(len, self.ids))
         # Whether one piece can follow another, as far as asked; bounded by the vocabulary, not the corpus.
         self.pairs: dict[int, bool] = {}
+        # Words that earlier blocks of texts had.
+        self.known: dict[str, list[int]] = {}
         # What each piece says; a character cut into bytes needs its neighbours.
         self.says = [None if k == _UNKNOWN or k == _BYTE and int(p[3:5], 16) > 127 else "" if k == _CONTROL
                      else chr(int(p[3:5], 16)) if k == _BYTE else p for p, k in zip(self.pieces, self.kinds)]
@@ -235,12 +239,16 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
         words += _WORD.findall(vocabulary.marked(text or ""))
         bounds.append(len(words))
     coded = pa.array(words, pa.string()).dictionary_encode()
+    del words
     distinct = coded.dictionary.to_pylist()
-    order = sorted(range(len(distinct)), key=distinct.__getitem__)
-    ids = vocabulary.segment([distinct[k] for k in order])
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    flat = pa.array(ids, pa.list_(pa.int32())).take(pa.array(place[coded.indices.to_numpy(zero_copy_only=False)]))
+    known = vocabulary.known
+    new = sorted(w for w in distinct if w not in known)
+    if len(known) + len(new) > _KNOWN_WORDS:
+        known.clear()
+        new = sorted(distinct)
+    known.update(zip(new, vocabulary.segment(new)))
+    ids = pa.array([known[w] for w in distinct], pa.list_(pa.int32()))
+    flat = ids.take(coded.indices)
     ends = flat.offsets.to_numpy()[np.array(bounds)]
     return pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), flat.flatten())
 
@@ -281,7 +289,7 @@ def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
 
 def _encode(batches: Iterator[pa.RecordBatch], model: bytes, column: str, name: str) -> Iterator[pa.RecordBatch]:
     vocabulary = _vocabulary(model)
-    for batch in text_blocks(batches, column):
+    for batch in text_blocks(batches, column, _BLOCK):
         yield batch.append_column(name, encode_texts(batch.column(column), vocabulary))
 
 
