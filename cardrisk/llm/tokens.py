@@ -35,12 +35,19 @@ _SHARD = "range int, part int, n_tokens long, bytes binary"
 # Null ids come first, as Spark sorts them.
 _NO_ID = -(1 << 63)
 
+# Bytes of text in a shard.
+_BLOCK = 1 << 23
+_KNOWN_PARTS = 300_000
+
 _tokenizers: dict[str, Tokenizer] = {}
+# Ids of words' parts that earlier blocks of texts had.
+_known: dict[str, list[int]] = {}
 
 
 def _tokenizer(definition: str) -> Tokenizer:
     if definition not in _tokenizers:
         _tokenizers.clear()
+        _known.clear()
         _tokenizers[definition] = Tokenizer.from_str(definition)
     return _tokenizers[definition]
 
@@ -54,7 +61,10 @@ def word_ids(words: list[str], tokenizer: Tokenizer) -> list[list[int]]:
     """Token ids of distinct words; parts that several words share are looked up once."""
     line = tokenizer.normalizer.normalize_str(" ".join(words))
     parts = tokenizer.pre_tokenizer.pre_tokenize_str(line)
-    model, known = tokenizer.model, {}
+    model = tokenizer.model
+    if len(_known) > _KNOWN_PARTS:
+        _known.clear()
+    known = _known
     out, at, end = [], 0, -1
     for word in line.split(" ") if words else []:
         end += len(word) + 1
@@ -113,7 +123,7 @@ def _shards(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) ->
     tokenizer = _tokenizer(definition)
     base = max(tokenizer.get_vocab_size(), end_id + 1)
     part = 0
-    for batch in text_blocks(batches, "text"):
+    for batch in text_blocks(batches, "text", _BLOCK):
         ranges = longs(batch.column("range"))
         tokens, bounds = token_ids(batch.column("text"), tokenizer)
         ids = longs(batch.column("id"), _NO_ID)
