@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.llm.leaks import find_leaks
 from cardrisk.llm.pieces import decode, encode, read_model
 from cardrisk.llm.quality import verdict
 from cardrisk.llm.repeats import remove_repeats
 from cardrisk.llm.simhash import near_duplicates
 from cardrisk.llm.tokens import read_tokens, write_tokens
 from cardrisk.llm.urls import judge_urls
+from cardrisk.llm.warc import read_archives, write_archives
 from cardrisk.session import scratch_path
 
 #: Host, path and verdict of the standing url rules.
@@ -64,6 +66,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("verdict.failed").alias("failed"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with the closest window and its edits."""
+    return find_leaks(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet")).select(
+        F.col("id").alias("doc_id"), "item_id", "start", "size", "edits")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of all pages, written as WARC archives and read back."""
+    path = scratch_path(spark, "archives")
+    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    return read_archives(spark, path).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its near-duplicate group."""
     return near_duplicates(_documents(spark, data_dir)).select(
