@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.llm.language_model import score_documents
 from cardrisk.llm.leaks import find_leaks
 from cardrisk.llm.pieces import decode, encode, read_model
 from cardrisk.llm.quality import verdict
@@ -44,6 +45,12 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document; every seventh, by its id's checksum, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(_documents(spark, data_dir), held_out).withColumnRenamed("id", "doc_id")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that occur earlier."""
     return remove_repeats(_documents(spark, data_dir)).select(
