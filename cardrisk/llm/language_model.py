@@ -148,7 +148,7 @@ class Model:
         used, first = np.unique(inputs.ravel()[order], return_index=True)
         gradient["tables"][used] = np.add.reduceat(looked_up.reshape(-1, 3 * HIDDEN)[order], first)
         for name, value in w.items():
-            g = gradient[name] / inputs.size
+            g = gradient[name] / (WINDOW * LANES)
             squares[name] += g * g
             value -= RATE * g / np.sqrt(squares[name])
         return kept[-1][0]

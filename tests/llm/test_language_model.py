@@ -36,7 +36,7 @@ def test_gradients():
         value[at] = old + 1e-5
         up = loss(model)
         value[at] = old - 1e-5
-        slope = (up - loss(model)) / 2e-5
+        slope = (up - loss(model)) / 2e-5 * inputs.size / (language_model.WINDOW * language_model.LANES)
         value[at] = old
         assert squares[name][at] == pytest.approx(slope ** 2, rel=1e-3), name
 
@@ -62,7 +62,7 @@ def test_scores_beat_single_words_on_held_out_texts(spark, monkeypatch):
         assert r.n_known == sum(counts[w] > 0 for w in words)
         assert r.base_score == pytest.approx(base)
     held = [r for r in got if r.held_out]
-    assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
 def test_no_rows(spark):
