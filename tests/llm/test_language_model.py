@@ -46,9 +46,9 @@ def test_scores_beat_single_words_on_held_out_texts(spark, monkeypatch):
     rng = random.Random(1)
     speech = [[f"w{lang}x{k}" for k in range(40)] for lang in range(3)]
     rows = [(0, None), (1, ""), (2, "Never seen"), (2, "Never seen")]
-    for i in range(3, 2500):
+    for i in range(3, 6000):
         words = rng.choice(speech)
-        rows.append((i, " ".join(rng.choice(words) for _ in range(rng.randint(1, 60)))))
+        rows.append((i, " ".join(rng.choice(words) for _ in range(rng.randint(60, 140)))))
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = score_documents(df, F.col("doc_id") % 7 == 2).collect()
     assert len(got) == len(rows)
