@@ -96,29 +96,49 @@ def orphan_transactions(staged: DataFrame) -> DataFrame:
     return staged.agg(F.count_if(F.col("merchant").isNull()).alias("txns_without_merchant"))
 
 
-def local_peer_pairs(facts: DataFrame, limit: int = 20) -> DataFrame:
-    """The first ``limit`` pairs of cards sharing city and state.
-
-    Pairs are ordered by state, city, lower card and higher card.  The pair
-    count grows with the square of a city's cards, so the full pair set is
-    never built: only the ``limit + 1`` lowest cards of each (city, state)
-    can appear among the first ``limit`` pairs of that place, so each place
-    is cut to those cards first (a partial ``WindowGroupLimit`` runs before
-    the shuffle, keeping hot cities small) and only their pairs are joined.
+def local_peer_comparison(facts: DataFrame) -> DataFrame:
+    """Spend and fraud of every card beside those of the other cards in its city and state.
+
+    A place is summed up once and each card subtracts itself, so the work
+    grows with the number of cards, not of pairs.  Cards without a city or
+    state have no peers.
+    """
+    place = ["city", "state"]
+    totals = facts.where(F.col("cc_num").isNotNull()).groupBy("cc_num").agg(
+        F.coalesce(F.sum("amt"), F.lit(0)).cast("decimal(20,2)").alias("total_spend"),
+        fraud_sum().alias("fraud_txns"))
+    cards = card_profiles(facts).select("cc_num", *place).join(totals, "cc_num")
+    places = (cards.where(F.col("city").isNotNull() & F.col("state").isNotNull()).groupBy(*place)
+              .agg(F.count(F.lit(1)).alias("_cards"), F.sum("total_spend").alias("_spend"),
+                   F.sum("fraud_txns").alias("_fraud")))
+    peers = F.coalesce(F.col("_cards") - 1, F.lit(0))
+    others = (F.col("_spend") - F.col("total_spend")).cast("double")
+    return cards.join(places, place, "left").select(
+        "cc_num", *place, peers.cast("long").alias("peers"), "total_spend",
+        F.when(peers > 0, others / peers).alias("peer_avg_spend"),
+        F.col("fraud_txns").cast("long").alias("fraud_txns"),
+        F.coalesce(F.col("_fraud") - F.col("fraud_txns"), F.lit(0)).cast("long").alias("peer_fraud_txns"))
+
+
+def card_first_fraud_lag(facts: DataFrame) -> DataFrame:
+    """Time and purchases from each defrauded card's first purchase to its first fraud.
+
+    Both ends come from partial aggregates; the purchases before the fraud are
+    counted after joining it back, so a busy card is never sorted in one task.
     """
-    cards = (card_profiles(facts)
-             .where(F.col("city").isNotNull() & F.col("state").isNotNull())
-             .select("cc_num", "city", "state", customer_name().alias("name")))
-    w = Window.partitionBy("city", "state").orderBy("cc_num")
-    low = cards.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= limit + 1).drop("_r")
-    a, b = low.alias("a"), low.alias("b")
-    pairs = a.join(b, (F.col("a.city") == F.col("b.city")) & (F.col("a.state") == F.col("b.state"))
-                   & (F.col("a.cc_num") < F.col("b.cc_num")))
-    return (pairs.select(F.col("a.city").alias("city"), F.col("a.state").alias("state"),
-                         F.col("a.cc_num").alias("card_a"), F.col("b.cc_num").alias("card_b"),
-                         F.col("a.name").alias("customer_a"), F.col("b.name").alias("customer_b"))
-            .orderBy("state", "city", "card_a", "card_b")
-            .limit(limit))
+    at = F.struct(F.col("trans_date_trans_time").alias("time"), "trans_num")
+    rows = facts.where(F.col("cc_num").isNotNull() & F.col("trans_date_trans_time").isNotNull()).select(
+        "cc_num", at.alias("at"), "is_fraud")
+    first = (rows.groupBy("cc_num").agg(F.min("at").alias("_first"),
+                                        F.min(F.when(F.col("is_fraud") == 1, F.col("at"))).alias("_fraud"))
+             .where(F.col("_fraud").isNotNull()))
+    before = (rows.join(first, "cc_num").groupBy("cc_num", "_first", "_fraud")
+              .agg(F.count_if(F.col("at") < F.col("_fraud")).alias("txns_before_fraud")))
+    return before.select(
+        "cc_num", F.col("_first.time").alias("first_txn_time"), F.col("_fraud.time").alias("first_fraud_time"),
+        F.col("_fraud.trans_num").alias("first_fraud_trans_num"),
+        F.timestamp_diff("MINUTE", F.col("_first.time"), F.col("_fraud.time")).alias("mins_to_fraud"),
+        "txns_before_fraud")
 
 
 def customer_directory(facts: DataFrame) -> DataFrame:
@@ -222,18 +242,25 @@ def spend_deciles(facts: DataFrame, buckets: int = 10) -> DataFrame:
 
 
 def approx_spend_deciles(facts: DataFrame, buckets: int = 10, accuracy: int = 10000) -> DataFrame:
-    """Spend buckets from approximate quantile boundaries (no global sort).
+    """Spend buckets from estimated boundaries, without a global sort.
 
-    ``percentile_approx`` estimates the spend at each bucket boundary with
-    rank error about ``1/accuracy`` of the card count; each card is then
-    placed by comparing its exact spend with the boundaries.  Bucket 1
-    spends most.
+    ``percentile_approx`` estimates spends that cut the cards into fine steps.
+    The cards above each step are then counted exactly, and a card's bucket
+    follows from the count at its step, which is exact wherever a step holds
+    one spend only.  Bucket 1 spends most.
     """
     cards = (facts.where(F.col("cc_num").isNotNull() & F.col("amt").isNotNull())
              .groupBy("cc_num").agg(F.sum("amt").cast("decimal(20,2)").alias("total_spend")))
-    fractions = [1 - i / buckets for i in range(1, buckets)]
-    bounds = cards.agg(F.percentile_approx(F.col("total_spend").cast("double"),
-                                           fractions, accuracy)).scalar()
-    spend = F.col("total_spend").cast("double")
-    passed = sum(F.when(spend < F.element_at(bounds, i), 1).otherwise(0) for i in range(1, buckets))
-    return cards.select("cc_num", "total_spend", (passed + 1).cast("int").alias("spend_decile"))
+    fractions = [i / 500 for i in range(501)]
+    bounds = cards.agg(F.percentile_approx("total_spend", fractions, accuracy)).first()[0]
+    bounds = F.array(*[F.lit(b) for b in sorted(set(bounds or []))]).cast("array<decimal(20,2)>")
+    # The step of a card: boundaries that its spend reaches.
+    stepped = cards.withColumn("_step", F.size(F.filter(bounds, lambda b: b <= F.col("total_spend"))))
+    sizes = stepped.groupBy("_step").agg(F.count(F.lit(1)).alias("_cards"))
+    # At most 502 rows.
+    above = F.sum("_cards").over(Window.orderBy(F.desc("_step")).rowsBetween(Window.unboundedPreceding, -1))
+    total = F.sum("_cards").over(Window.partitionBy())
+    ranks = sizes.select("_step", F.coalesce(above, F.lit(0)).alias("_above"), total.alias("_total"))
+    decile = F.floor(F.lit(buckets) * F.col("_above") / F.col("_total")) + 1
+    return stepped.join(F.broadcast(ranks), "_step").select(
+        "cc_num", "total_spend", F.least(decile, F.lit(buckets)).cast("int").alias("spend_decile"))

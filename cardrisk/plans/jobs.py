@@ -179,8 +179,12 @@ def idle_merchants(spark, data_dir):
     return entities.idle_merchants(star.build_merchants(staged), fact_rows(staged))
 
 
-def local_peer_pairs(spark, data_dir):
-    return entities.local_peer_pairs(_facts(spark, data_dir))
+def local_peer_comparison(spark, data_dir):
+    return entities.local_peer_comparison(_facts(spark, data_dir))
+
+
+def card_first_fraud_lag(spark, data_dir):
+    return entities.card_first_fraud_lag(_facts(spark, data_dir))
 
 
 def card_profile_changes(spark, data_dir):
@@ -261,7 +265,10 @@ def daily_fraud_calendar(spark, data_dir):
 
 
 def daily_risk_dashboard(spark, data_dir):
-    return sequences.daily_risk_dashboard(_facts(spark, data_dir))
+    """Write the dashboard as a table of its own for each run."""
+    path = scratch_path(spark, "daily-risk-dashboard")
+    sequences.daily_risk_dashboard(_facts(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Anomalies ----------------------------------------------------------------------
@@ -336,8 +343,10 @@ def preview_label_corrections(spark, data_dir):
 
 
 def apply_label_corrections(spark, data_dir):
-    return corrections.apply_label_corrections(_facts(spark, data_dir),
-                                               read_label_fixes(spark, data_dir))
+    """Write the corrected facts as a new snapshot and the rejected corrections beside it."""
+    root = scratch_path(spark, "label-corrections")
+    return corrections.write_corrected_snapshot(_facts(spark, data_dir), read_label_fixes(spark, data_dir),
+                                                f"{root}/facts", f"{root}/rejected")
 
 
 def write_clustered_layout(spark, data_dir):

@@ -26,7 +26,7 @@ TABLE_DDL = {
 
 def create_tables(spark: SparkSession, db: str, root: str) -> None:
     """Create the namespace and the three typed tables when absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/database'")
     for name, ddl in TABLE_DDL.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} ({ddl}) USING parquet "
                   f"LOCATION '{root}/{name}/initial'")
@@ -41,7 +41,6 @@ def load_star_schema(staged: DataFrame, root: str, db: str = "card_risk") -> Dat
     Returns the eight constraint rows with ``written``.
     """
     spark = staged.sparkSession
-    create_tables(spark, db, root)
     merchants = star.build_merchants(staged).drop("categories_for_name")
     customers = star.build_customers(staged).drop("profiles_for_card")
     transactions = star.build_transactions(staged, merchants)
@@ -52,6 +51,7 @@ def load_star_schema(staged: DataFrame, root: str, db: str = "card_risk") -> Dat
         built = {"customers": customers, "merchants": merchants, "transactions": transactions}
         for name, df in built.items():
             df.write.mode("errorifexists").parquet(f"{root}/{name}/v={version}")
+        create_tables(spark, db, root)
         for name in built:
             spark.sql(f"ALTER TABLE {db}.{name} SET LOCATION '{root}/{name}/v={version}'")
             spark.sql(f"REFRESH TABLE {db}.{name}")
