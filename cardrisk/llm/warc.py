@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from cardrisk.llm.urls import host_of, path_of, sort_key
 
 LINE = "\r\n"
-_HEADERS = ("WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI", "WARC-Payload-Digest",
-            "WARC-Refers-To", "Content-Length", "X-Payload-Length")
 _CAPTURE = ("run string, id long, date string, url string, record_type string, refers_to long, "
             "payload_bytes long, payload_digest string, payload binary")
 _RECORD = "urn:page:"
@@ -43,10 +41,6 @@ def _base32(data: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), letter), "")
 
 
-def _digest(payload: Column) -> Column:
-    return _base32(F.unhex(F.sha1(payload.cast("binary"))))
-
-
 def _field(text: Column) -> Column:
     """A header's value on one line: line ends and percent signs are percent-encoded."""
     for plain, coded in (("%", "%25"), ("\r", "%0D"), ("\n", "%0A")):
@@ -69,7 +63,7 @@ def write_archives(df: DataFrame, path: str, id_column: str = "page_id", url_col
     payload = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     rows = df.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{url_column}`").alias("url"),
                      at.alias("date"), payload.alias("payload"), F.sha1(payload.cast("binary")).alias("sha1"))
-    # One small row per distinct payload; the pages themselves are not shuffled.
+    # One small row per payload that occurs more than once.
     kept = rows.groupBy("sha1").agg(F.max("id").alias("kept"), F.count("*").alias("copies")).where("copies > 1")
     size = F.octet_length("payload")
     revisit = F.col("kept").isNotNull() & ~F.col("id").eqNullSafe(F.col("kept")) & (size >= least_bytes)
