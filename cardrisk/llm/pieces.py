@@ -21,7 +21,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from cardrisk.llm.words import text_blocks
+from cardrisk.llm.words import WordIds, Words, split_words, text_blocks
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -38,8 +38,8 @@ _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 # Kinds of model and piece in a model file.
 _UNIGRAM, _BYTE_PAIR = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = range(1, 7)
-# Words a task keeps for its next block of texts, and bytes of such a block.
-_KNOWN_WORDS, _BLOCK = 400_000, 1 << 22
+# Bytes of text encoded at once.
+_BLOCK = 1 << 22
 # What an unknown character costs below the lowest score.
 _UNKNOWN_PENALTY = 10.0
 
@@ -87,10 +87,11 @@ class Vocabulary:
         self.bytes = {int(p[3:5], 16): i for i, (p, k) in enumerate(zip(self.pieces, self.kinds)) if k == _BYTE}
         self.unknown = self.kinds.index(_UNKNOWN)
         self.longest = max(map(len, self.ids))
+        # Score of a character that no piece covers.
+        self.floor = min(self.scores) - _UNKNOWN_PENALTY
         # Whether one piece can follow another, as far as asked; bounded by the vocabulary, not the corpus.
         self.pairs: dict[int, bool] = {}
-        # Words that earlier blocks of texts had.
-        self.known: dict[str, list[int]] = {}
+        self.known = WordIds(self.segment)
         # What each piece says; a character cut into bytes needs its neighbours.
         self.says = [None if k == _UNKNOWN or k == _BYTE and int(p[3:5], 16) > 127 else "" if k == _CONTROL
                      else chr(int(p[3:5], 16)) if k == _BYTE else p for p, k in zip(self.pieces, self.kinds)]
@@ -155,20 +156,22 @@ class Vocabulary:
 
     @cached_property
     def _sizes(self) -> dict[str, list[int]]:
-        """Lengths of the pieces that end in two given characters."""
+        """Lengths of the pieces that end in two or three given characters."""
         sizes: dict[str, set[int]] = {}
         for piece in self._whole:
             if len(piece) > 1:
-                sizes.setdefault(piece[-2:], {1}).add(len(piece))
+                sizes.setdefault(piece[-3:], {1}).add(len(piece))
+        for end, found in sizes.items():
+            if end[-2:] in self._whole:
+                found.add(2)
         return {end: sorted(found, reverse=True) for end, found in sizes.items()}
 
-    def segment(self, words: list[str]) -> list[list[int]]:
-        """Piece ids of each word; ``words`` are sorted and distinct."""
-        step = self._merged if self.byte_pair else self._best
-        floor = min(self.scores) - _UNKNOWN_PENALTY
-        out, before = [], ""
-        # For each position of the current word: score, length and id of the last piece.
-        states = [(0.0, 0, -1)]
+    def segment(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """Piece ids of all words, one after another, and how many each has; ``words`` are sorted and distinct."""
+        walk = self._merged if self.byte_pair else self._best
+        ids, counts, before = [], [], ""
+        # For each position of the current word: length, id and score of the last piece.
+        states = [(0, -1, 0.0)]
         for word in words:
             common = 0
             for a, b in zip(before, word):
@@ -176,49 +179,54 @@ class Vocabulary:
                     break
                 common += 1
             del states[common + 1:]
-            for end in range(common + 1, len(word) + 1):
-                states.append(step(word, end, states, floor))
-            ids, at = [], len(word)
+            walk(word, states)
+            own, at = [], len(word)
             while at:
-                _, size, piece = states[at]
+                size, piece, _ = states[at]
                 if piece >= 0:
-                    ids.append(piece)
+                    own.append(piece)
                 else:
-                    ids += reversed(self._character(word[at - size:at]))
+                    own += reversed(self._character(word[at - size:at]))
                 at -= size
-            ids.reverse()
-            out.append(ids)
+            own.reverse()
+            ids += own
+            counts.append(len(own))
             before = word
-        return out
-
-    def _best(self, word: str, end: int, states: list, floor: float) -> tuple[float, int, int]:
-        best = (states[end - 1][0] + floor, 1, -1)
-        for size in range(1, min(end, self.longest) + 1):
-            piece = self.ids.get(word[end - size:end])
-            if piece is not None and (score := states[end - size][0] + self.scores[piece]) > best[0]:
-                best = (score, size, piece)
-        return best
-
-    def _merged(self, word: str, end: int, states: list, floor: float) -> tuple[float, int, int]:
-        # Mostly the piece before grows by the new character, so that length is tried first.
-        grown = states[end - 1][1] + 1
-        for size in (grown, *self._sizes.get(word[end - 2:end] if end > 1 else "", (1,))):
-            piece = self._whole.get(word[end - size:end]) if size <= end else None
-            if piece is None:
-                continue
-            if size == end:
-                return 0.0, size, piece
-            _, last, before = states[end - size]
-            # A character outside the vocabulary merges with nothing.
-            if before < 0:
-                return 0.0, size, piece
-            pair = before * len(self.pieces) + piece
-            fits = self.pairs.get(pair)
-            if fits is None:
-                fits = self.pairs[pair] = self._stands((word[end - size - last:end - size], word[end - size:end]))
-            if fits:
-                return 0.0, size, piece
-        return 0.0, 1, -1
+        return ids, counts
+
+    def _best(self, word: str, states: list[tuple[int, int, float]]) -> None:
+        """Add the states of ``word`` that are missing, by the best sum of scores."""
+        for end in range(len(states), len(word) + 1):
+            best = (1, -1, states[end - 1][2] + self.floor)
+            for size in range(1, min(end, self.longest) + 1):
+                piece = self.ids.get(word[end - size:end])
+                if piece is not None and (score := states[end - size][2] + self.scores[piece]) > best[2]:
+                    best = (size, piece, score)
+            states.append(best)
+
+    def _merged(self, word: str, states: list[tuple[int, int, float]]) -> None:
+        """Add the states of ``word`` that are missing, by the one piece that merging leaves at the end."""
+        whole, sizes, pairs, count = self._whole, self._sizes, self.pairs, len(self.pieces)
+        for end in range(len(states), len(word) + 1):
+            tail = word[max(end - 3, 0):end]
+            for size in sizes.get(tail) or sizes.get(tail[-2:], (1,)):
+                start = end - size
+                piece = whole.get(word[start:end]) if start >= 0 else None
+                if piece is None:
+                    continue
+                last, before, _ = states[start]
+                # The first piece follows none, and a character outside the vocabulary merges with nothing.
+                if before < 0:
+                    break
+                pair = before * count + piece
+                fits = pairs.get(pair)
+                if fits is None:
+                    fits = pairs[pair] = self._stands((word[start - last:start], word[start:end]))
+                if fits:
+                    break
+            else:
+                size, piece = 1, -1
+            states.append((size, piece, 0.0))
 
 
 _loaded: dict[bytes, Vocabulary] = {}
@@ -232,25 +240,25 @@ def _vocabulary(model: bytes) -> Vocabulary:
     return _loaded[model]
 
 
-def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """Piece ids of each text; a null text has none."""
+def marked_words(texts: pa.Array, vocabulary: Vocabulary) -> Words:
+    """The marked words of all texts; a null text has none."""
+    plain = vocabulary.add_dummy_prefix and vocabulary.remove_extra_spaces
+    if plain and not pc.any(pc.match_substring(texts, MARK)).as_py():
+        words = split_words(texts, spaces_only=True)
+        return replace(words, values=pc.binary_join_element_wise(MARK, words.values, ""))
+    # A mark in a text counts as a space that is never removed.
     words, bounds = [], [0]
     for text in texts.to_pylist():
         words += _WORD.findall(vocabulary.marked(text or ""))
         bounds.append(len(words))
     coded = pa.array(words, pa.string()).dictionary_encode()
-    del words
-    distinct = coded.dictionary.to_pylist()
-    known = vocabulary.known
-    new = sorted(w for w in distinct if w not in known)
-    if len(known) + len(new) > _KNOWN_WORDS:
-        known.clear()
-        new = sorted(distinct)
-    known.update(zip(new, vocabulary.segment(new)))
-    ids = pa.array([known[w] for w in distinct], pa.list_(pa.int32()))
-    flat = ids.take(coded.indices)
-    ends = flat.offsets.to_numpy()[np.array(bounds)]
-    return pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), flat.flatten())
+    return Words(coded.indices.to_numpy(), np.array(bounds), coded.dictionary)
+
+
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """Piece ids of each text; a null text has none."""
+    ids, bounds = vocabulary.known.of(marked_words(texts, vocabulary))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
 
 
 def decode_texts(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:

@@ -39,10 +39,12 @@ def _tokenizer(name: str) -> str:
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives its text back."""
     model = read_model(_tokenizer("piece_bpe_32k.model"))
-    encoded = encode(_documents(spark, data_dir).select("doc_id", "text"), model)
+    # The digest of a text stands for it from here on, so decoding does not carry both.
+    encoded = encode(_documents(spark, data_dir).select("doc_id", "text"), model).select(
+        "doc_id", "piece_ids", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
     return decode(encoded, model).select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+        (F.sha2("decoded", 256) == F.col("digest")).alias("restored"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,11 @@ shard is a little-endian byte string::
     int64     expanded length of each rule
     int32     compressed sequence
 
-Words are tokenised once per block of texts, however often they occur.
+A task tokenises each distinct word once, as long as it meets it again in time.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,7 @@ from tokenizers import Tokenizer
 
 from cardrisk.llm.columns import longs
 from cardrisk.llm.grammar import Grammar, compress
-from cardrisk.llm.words import split_words, text_blocks
+from cardrisk.llm.words import WordIds, split_words, text_blocks
 
 MAGIC = b"TOKPAIR1"
 _SHARD = "range int, part int, n_tokens long, bytes binary"
@@ -37,63 +36,38 @@ _NO_ID = -(1 << 63)
 
 # Bytes of text in a shard.
 _BLOCK = 1 << 23
-_KNOWN_PARTS = 300_000
-
-_tokenizers: dict[str, Tokenizer] = {}
-# Ids of words' parts that earlier blocks of texts had.
-_known: dict[str, list[int]] = {}
-
-
-def _tokenizer(definition: str) -> Tokenizer:
-    if definition not in _tokenizers:
-        _tokenizers.clear()
-        _known.clear()
-        _tokenizers[definition] = Tokenizer.from_str(definition)
-    return _tokenizers[definition]
-
-
-# Words to tokenise one by one.  A less-than sign can begin a special token, and
-# white space beyond ASCII parts a word; such words go through the whole tokenizer.
-_PLAIN = re.compile(r"[^<\s]+")
-
-
-def word_ids(words: list[str], tokenizer: Tokenizer) -> list[list[int]]:
-    """Token ids of distinct words; parts that several words share are looked up once."""
-    line = tokenizer.normalizer.normalize_str(" ".join(words))
-    parts = tokenizer.pre_tokenizer.pre_tokenize_str(line)
-    model = tokenizer.model
-    if len(_known) > _KNOWN_PARTS:
-        _known.clear()
-    known = _known
-    out, at, end = [], 0, -1
-    for word in line.split(" ") if words else []:
-        end += len(word) + 1
-        ids = []
-        while at < len(parts) and parts[at][1][0] < end:
-            part = parts[at][0]
-            found = known.get(part)
-            if found is None:
-                found = known[part] = [t.id for t in model.tokenize(part)]
-            ids += found
-            at += 1
-        out.append(ids)
-    return out
-
-
-def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+# Words handed to the tokenizer at once.
+_WORDS = 10_000
+
+_loaded: dict[str, tuple[Tokenizer, WordIds]] = {}
+
+
+def word_ids(tokenizer: Tokenizer) -> WordIds:
+    """Token ids of words; no token of ``tokenizer`` may reach across white space."""
+    def encode(words: list[str]) -> tuple[list[int], list[int]]:
+        ids, sizes = [], []
+        for at in range(0, len(words), _WORDS):
+            for word in tokenizer.encode_batch_fast(words[at:at + _WORDS], add_special_tokens=False):
+                own = word.ids
+                ids += own
+                sizes.append(len(own))
+        return ids, sizes
+
+    return WordIds(encode)
+
+
+def _tokenizer(definition: str) -> tuple[Tokenizer, WordIds]:
+    """One per worker process, with the words that it has met."""
+    if definition not in _loaded:
+        _loaded.clear()
+        tokenizer = Tokenizer.from_str(definition)
+        _loaded[definition] = tokenizer, word_ids(tokenizer)
+    return _loaded[definition]
+
+
+def token_ids(texts: pa.Array, known: WordIds) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts and where each text's begin."""
-    words = split_words(texts)
-    distinct = words.values.to_pylist()
-    plain = np.array([_PLAIN.fullmatch(w) is not None for w in distinct], bool)
-    ids = iter(word_ids([w for w, p in zip(distinct, plain) if p], tokenizer))
-    every = [next(ids) if p else tokenizer.encode(w, add_special_tokens=False).ids for w, p in zip(distinct, plain)]
-    sizes = np.fromiter(map(len, every), np.int64, len(every))
-    flat = np.fromiter((i for own in every for i in own), np.int32, int(sizes.sum()))
-    begins = np.cumsum(sizes) - sizes
-    counts = sizes[words.codes]
-    ends = np.cumsum(counts)
-    at = np.repeat(begins[words.codes] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
-    return flat[at], np.concatenate([[0], ends])[words.bounds]
+    return known.of(split_words(texts))
 
 
 def pack(ids: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, base: int) -> bytes:
@@ -120,12 +94,12 @@ def unpack(shard: bytes) -> tuple[np.ndarray, np.ndarray, Grammar]:
 
 def _shards(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """One shard per block of texts; rows come ordered by range and id."""
-    tokenizer = _tokenizer(definition)
+    tokenizer, known = _tokenizer(definition)
     base = max(tokenizer.get_vocab_size(), end_id + 1)
     part = 0
     for batch in text_blocks(batches, "text", _BLOCK):
         ranges = longs(batch.column("range"))
-        tokens, bounds = token_ids(batch.column("text"), tokenizer)
+        tokens, bounds = token_ids(batch.column("text"), known)
         ids = longs(batch.column("id"), _NO_ID)
         cuts = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1], [True]]))
         for a, b in zip(cuts[:-1], cuts[1:]):

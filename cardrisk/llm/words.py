@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,14 +25,14 @@ class Words:
     values: pa.Array
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split texts at ASCII white space (bytes 0x20 and 0x09 to 0x0D); nulls have no words."""
+def split_words(texts: pa.Array, lower: bool = False, spaces_only: bool = False) -> Words:
+    """Split texts at ASCII white space (bytes 0x20 and 0x09 to 0x0D), or at 0x20 alone; nulls have no words."""
     texts = texts.cast(pa.string())
     if texts.null_count:
         texts = texts.fill_null("")
     if lower:
         texts = pc.ascii_lower(texts)
-    lists = pc.ascii_split_whitespace(texts)
+    lists = pc.split_pattern(texts, " ") if spaces_only else pc.ascii_split_whitespace(texts)
     offsets = lists.offsets.to_numpy().astype(np.int64)
     offsets = offsets - offsets[0] if len(offsets) else np.zeros(1, np.int64)
     coded = lists.flatten().dictionary_encode()
@@ -46,6 +46,49 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(codes, offsets, values)
 
 
+class WordIds:
+    """Ids that a vocabulary gives to words, kept between a task's blocks of texts.
+
+    ``encode`` takes distinct words in sorted order and returns all their ids,
+    one after another, and how many each word has.  Beyond ``most`` words,
+    those that the block at hand lacks are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[list[int], list[int]]], most: int = 1_000_000):
+        self.encode, self.most = encode, most
+        self.words = pa.array([], pa.string())
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and where each text's begin."""
+        at = pc.index_in(words.values, value_set=self.words).fill_null(-1).to_numpy().copy()
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            if len(self.words) + len(missing) > self.most:
+                self._keep(at[at >= 0])
+                at[at >= 0] = np.arange(len(self.words))
+            new = words.values.take(pa.array(missing))
+            order = pc.sort_indices(new)
+            new = new.take(order)
+            at[missing[order.to_numpy()]] = len(self.words) + np.arange(len(new))
+            ids, sizes = self.encode(new.to_pylist())
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
+            self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
+        ids, ends = self._gather(at[words.codes])
+        return ids, np.concatenate([[0], ends])[words.bounds]
+
+    def _gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words at some places, and where each word's end."""
+        begins, sizes = (np.cumsum(self.sizes) - self.sizes)[places], self.sizes[places]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(begins - (ends - sizes), sizes) + np.arange(sizes.sum())], ends
+
+    def _keep(self, places: np.ndarray) -> None:
+        self.ids, _ = self._gather(places)
+        self.words, self.sizes = self.words.take(pa.array(places)), self.sizes[places]
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 24) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``most`` bytes of text, or of one longer text."""
     for batch in batches:

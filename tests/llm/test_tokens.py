@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cardrisk.llm.grammar import compress
-from cardrisk.llm.tokens import read_tokens, token_ids, write_tokens
+from cardrisk.llm.tokens import read_tokens, token_ids, word_ids, write_tokens
 from cardrisk.session import scratch_path
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -39,7 +39,7 @@ def made_up_texts():
 def test_equals_the_library():
     tokenizer = Tokenizer.from_file(PATH)
     texts = made_up_texts()
-    ids, bounds = token_ids(pa.array([*texts, None]), tokenizer)
+    ids, bounds = token_ids(pa.array([*texts, None]), word_ids(tokenizer))
     for k, text in enumerate(texts):
         assert ids[bounds[k]:bounds[k + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
     assert bounds[-1] == bounds[-2]
