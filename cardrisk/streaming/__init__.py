@@ -9,6 +9,9 @@ read that log as a stream:
 * ``daily_totals`` -- volume, fraud and loss per purchase date
 * ``velocity``     -- cards with several purchases in one clock hour
 
+Both keep signed sums per micro-batch (``sums``), so files may land in any
+order and no row is too late to count.
+
 Each query keeps its progress in its own checkpoint folder, so a stopped
 job restarts where it left off without losing or repeating rows.
 """

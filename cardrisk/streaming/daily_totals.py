@@ -2,76 +2,38 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardrisk.plans.storage import append_log, read_if_exists
+from cardrisk.streaming.sums import read_sums, start_sums
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("txn_date", T.DateType()), T.StructField("total_txns", T.LongType()),
     T.StructField("fraud_txns", T.LongType()), T.StructField("fraud_loss", T.DecimalType(20, 2)),
 ])
-COMMITS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
-
 
-def daily_deltas(changes: DataFrame, late_allowance: str = "60 days") -> DataFrame:
-    """Signed per-day contributions of the change stream, aggregated with state.
 
-    The watermark on purchase time keeps a day's state open for
-    ``late_allowance`` so late rows still update it.
-    """
-    rows = (changes.where(F.col("trans_date_trans_time").isNotNull())
-            .withColumn("_day_ts", F.to_date("trans_date_trans_time").cast("timestamp"))
-            .withWatermark("_day_ts", late_allowance))
+def daily_sums(changes: DataFrame) -> DataFrame:
+    """What signed changes add to each day."""
     sign = F.col("sign").cast("long")
-    return rows.groupBy("_day_ts").agg(
-        F.sum(sign).alias("total_txns"),
-        F.sum(sign * F.coalesce(F.col("is_fraud").cast("long"), F.lit(0))).alias("fraud_txns"),
-        F.sum(F.when(F.col("is_fraud") == 1, sign * F.col("amt"))).alias("fraud_loss"))
-
-
-def _upsert_totals(root: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updated = batch.select(F.to_date("_day_ts").alias("txn_date"), "total_txns", "fraud_txns",
-                               F.coalesce("fraud_loss", F.lit(Decimal("0.00"))).cast("decimal(20,2)")
-                               .alias("fraud_loss"))
-        previous = latest_totals(spark, root)
-        merged = updated if previous is None else \
-            previous.join(updated.select("txn_date"), "txn_date", "left_anti").unionByName(updated)
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-        append_log(spark, f"{root}/_commits", [(batch_id,)], COMMITS_SCHEMA)
-    return apply
-
-
-def latest_totals(spark: SparkSession, root: str) -> DataFrame | None:
-    commits = read_if_exists(spark, f"{root}/_commits", COMMITS_SCHEMA)
-    if commits is None:
-        return None
-    last = commits.agg(F.max("batch_id")).first()[0]
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/batch={last}")
-
+    loss = F.sum(F.when(F.col("is_fraud") == 1, sign * F.col("amt")))
+    return (changes.where(F.col("trans_date_trans_time").isNotNull())
+            .groupBy(F.to_date("trans_date_trans_time").alias("txn_date")).agg(
+                F.sum(sign).alias("total_txns"),
+                F.sum(sign * F.coalesce(F.col("is_fraud").cast("long"), F.lit(0))).alias("fraud_txns"),
+                F.coalesce(loss, F.lit(0)).cast("decimal(20,2)").alias("fraud_loss")))
 
-def start_daily_totals(changes: DataFrame, root: str, checkpoint: str,
-                       available_now: bool = True, late_allowance: str = "60 days") -> StreamingQuery:
-    """Keep ``root`` holding the daily totals, rewritten (one row per day) each micro-batch.
 
-    Stateful aggregation emits only the days a batch changed ("update"
-    mode); each batch's snapshot is written under its batch id, so a
-    replayed batch rewrites the same snapshot.
-    """
-    writer = (daily_deltas(changes, late_allowance).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(_upsert_totals(root)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def start_daily_totals(changes: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the table at ``root`` up to date with a change stream."""
+    return start_sums(changes, daily_sums, root, checkpoint, available_now)
 
 
-def final_totals(spark: SparkSession, root: str) -> DataFrame:
-    totals = latest_totals(spark, root)
-    if totals is None:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return totals.where(F.col("total_txns") > 0)
+def daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day that has transactions."""
+    return (read_sums(spark, root, TOTALS_SCHEMA).groupBy("txn_date").agg(
+        F.sum("total_txns").alias("total_txns"), F.sum("fraud_txns").alias("fraud_txns"),
+        F.sum("fraud_loss").cast("decimal(20,2)").alias("fraud_loss"))
+        .where(F.col("total_txns") > 0))

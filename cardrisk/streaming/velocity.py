@@ -8,64 +8,30 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk.functions import hour_label
-from cardrisk.plans.storage import append_log, read_if_exists
+from cardrisk.streaming.sums import read_sums, start_sums
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("cc_num", T.LongType()), T.StructField("txn_hour_bucket", T.StringType()),
     T.StructField("txns_in_hour", T.LongType()), T.StructField("frauds_in_hour", T.LongType()),
 ])
-COMMITS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
-def hourly_counts(changes: DataFrame, late_allowance: str = "60 days") -> DataFrame:
-    """Signed per-(card, clock hour) counts of the change stream, with state."""
-    ts = F.col("trans_date_trans_time")
-    rows = (changes.where(F.col("cc_num").isNotNull() & ts.isNotNull())
-            .withColumn("_hour_ts", F.date_trunc("hour", ts).cast("timestamp"))
-            .withColumn("txn_hour_bucket", hour_label(ts))
-            .withWatermark("_hour_ts", late_allowance))
-    sign = F.col("sign").cast("long")
-    return rows.groupBy("cc_num", "_hour_ts", "txn_hour_bucket").agg(
-        F.sum(sign).alias("txns_in_hour"),
-        F.sum(sign * F.coalesce(F.col("is_fraud").cast("long"), F.lit(0))).alias("frauds_in_hour"))
+def hourly_sums(changes: DataFrame) -> DataFrame:
+    """What signed changes add to each card's clock hours."""
+    ts, sign = F.col("trans_date_trans_time"), F.col("sign").cast("long")
+    return (changes.where(F.col("cc_num").isNotNull() & ts.isNotNull())
+            .groupBy("cc_num", hour_label(ts).alias("txn_hour_bucket")).agg(
+                F.sum(sign).alias("txns_in_hour"),
+                F.sum(sign * F.coalesce(F.col("is_fraud").cast("long"), F.lit(0))).alias("frauds_in_hour")))
 
 
-def _upsert_alerts(root: str, at_least: int):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updated = batch.select("cc_num", "txn_hour_bucket", "txns_in_hour", "frauds_in_hour")
-        previous = latest_alerts(spark, root)
-        keep = updated.where(F.col("txns_in_hour") >= at_least)
-        merged = keep if previous is None else (
-            previous.join(updated.select("cc_num", "txn_hour_bucket"),
-                          ["cc_num", "txn_hour_bucket"], "left_anti").unionByName(keep))
-        merged.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-        append_log(spark, f"{root}/_commits", [(batch_id,)], COMMITS_SCHEMA)
-    return apply
+def start_hourly_counts(changes: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the counts at ``root`` up to date with a change stream."""
+    return start_sums(changes, hourly_sums, root, checkpoint, available_now)
 
 
-def latest_alerts(spark: SparkSession, root: str) -> DataFrame | None:
-    commits = read_if_exists(spark, f"{root}/_commits", COMMITS_SCHEMA)
-    if commits is None:
-        return None
-    last = commits.agg(F.max("batch_id")).first()[0]
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/batch={last}")
-
-
-def start_velocity_alerts(changes: DataFrame, root: str, checkpoint: str, at_least: int = 3,
-                          available_now: bool = True, late_allowance: str = "60 days") -> StreamingQuery:
-    """Keep the alert table at ``root``: groups that currently reach ``at_least`` rows.
-
-    Only alerts are carried from batch to batch (groups updated in a batch
-    replace their old alert, or drop it when they fall below the bar), so
-    each batch rewrites a table the size of the alerts, not of all hours.
-    """
-    writer = (hourly_counts(changes, late_allowance).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(_upsert_alerts(root, at_least)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def final_alerts(spark: SparkSession, root: str) -> DataFrame:
-    alerts = latest_alerts(spark, root)
-    return spark.createDataFrame([], ALERT_SCHEMA) if alerts is None else alerts
+def velocity_alerts(spark: SparkSession, root: str, at_least: int = 3) -> DataFrame:
+    """Cards and hours that now have ``at_least`` purchases."""
+    return (read_sums(spark, root, ALERT_SCHEMA).groupBy("cc_num", "txn_hour_bucket").agg(
+        F.sum("txns_in_hour").alias("txns_in_hour"), F.sum("frauds_in_hour").alias("frauds_in_hour"))
+        .where(F.col("txns_in_hour") >= at_least))

@@ -27,6 +27,7 @@ PAYLOAD_FIELDS = [
 VERSION_FIELDS = ORDER_FIELDS + PAYLOAD_FIELDS
 VERSION_NAMES = [n for n, _ in VERSION_FIELDS]
 _TEXT_FIELDS = ORDER_FIELDS + [(n, T.StringType()) for n, _ in PAYLOAD_FIELDS]
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in _TEXT_FIELDS])
 _TEXT_CHANGE_SCHEMA = T.StructType([T.StructField("trans_num", T.StringType()),
                                     T.StructField("sign", T.IntegerType())]
@@ -51,19 +52,8 @@ def _version_key(row) -> tuple:
     return (row["arrived_at"], row["src_file"], row["row_id"])
 
 
-def _epoch_ms(value, zone: str) -> int:
-    """Epoch milliseconds of a zone-less pandas time shown in the session zone."""
-    ts = pd.Timestamp(value)
-    ts = ts.tz_localize(zone) if ts.tzinfo is None else ts
-    return int(ts.value // 1_000_000)
-
-
-def _resolve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-             zone: str = "UTC") -> Iterator[pd.DataFrame]:
+def _resolve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the newest version of one transaction; emit -old / +new when it changes."""
-    if state.hasTimedOut:
-        state.remove()
-        return
     rows = pd.concat(list(batches), ignore_index=True)
     best = rows.sort_values(["arrived_at", "src_file", "row_id"]).iloc[-1]
     current = dict(zip(VERSION_NAMES, state.get)) if state.exists else None
@@ -76,39 +66,31 @@ def _resolve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
         out.append({"trans_num": key[0], "sign": -1, **current})
     out.append({"trans_num": key[0], "sign": 1, **{n: best[n] for n in VERSION_NAMES}})
     state.update(tuple(best[n] for n in VERSION_NAMES))
-    # Forget the transaction once arrivals have moved the watermark past its
-    # newest version (``keep_state_for`` after it arrived).
-    state.setTimeoutTimestamp(max(_epoch_ms(best["arrived_at"], zone), state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out, columns=[f.name for f in _TEXT_CHANGE_SCHEMA.fields])
 
 
-def version_changes(staged: DataFrame, keep_state_for: str = "60 days") -> DataFrame:
+def version_changes(staged: DataFrame) -> DataFrame:
     """Signed changes of the winning version per ``trans_num`` (streaming).
 
-    State for a transaction is dropped once arrivals have moved
-    ``keep_state_for`` past its last version, bounding the state store by
-    the re-send window rather than by the whole history.
+    Files may land in any order and a version may come at any time, so the
+    state keeps every transaction's winner.  `start_version_log` holds it on
+    disk, not in memory.
     """
     rows = (staged.where(F.col("merchant").isNotNull())
             .withColumn("merchant_name", clean_merchant_name(F.col("merchant")))
-            .withWatermark("arrived_at", keep_state_for)
             .select("trans_num", *[n for n, _ in ORDER_FIELDS],
                     *[F.col(n).cast("string").alias(n) for n, _ in PAYLOAD_FIELDS]))
-    zone = staged.sparkSession.conf.get("spark.sql.session.timeZone")
-
-    def resolve(key, batches, state):
-        return _resolve(key, batches, state, zone)
-
     changes = rows.groupBy("trans_num").applyInPandasWithState(
-        resolve, _TEXT_CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        _resolve, _TEXT_CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return changes.select("trans_num", "sign", *[n for n, _ in ORDER_FIELDS],
                           *[F.col(n).cast(t).alias(n) for n, t in PAYLOAD_FIELDS])
 
 
 def start_version_log(staged: DataFrame, log_path: str, checkpoint: str,
-                      available_now: bool = True, keep_state_for: str = "60 days") -> StreamingQuery:
+                      available_now: bool = True) -> StreamingQuery:
     """Write the change log with the file sink (exactly-once via its commit log)."""
-    writer = (version_changes(staged, keep_state_for).writeStream.format("parquet")
+    staged.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
+    writer = (version_changes(staged).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(log_path)
