@@ -176,9 +176,8 @@ def collapse_repeats(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*STAGED_ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def dedupe_staging(staged: DataFrame) -> DataFrame:
-    """Per transaction id: staged rows, distinct rows, and whether the versions conflict."""
-    distinct_rows = collapse_repeats(staged)
+def staged_versions(distinct_rows: DataFrame) -> DataFrame:
+    """Per transaction id of `collapse_repeats`: staged rows, distinct rows, and whether they conflict."""
     return (distinct_rows.groupBy("trans_num").agg(
         F.sum("copies").cast("long").alias("staged_rows"),
         F.count(F.lit(1)).alias("distinct_rows"))

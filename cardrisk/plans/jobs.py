@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators import (anomalies, corrections, entities, layout, reports, segments,
                                 sequences, star)
+from cardrisk.plans import cleaning
 from cardrisk.plans import requests as request_plans
 from cardrisk.session import scratch_path
-from cardrisk.sources import csv as csv_source
 from cardrisk.sources.staging import (fact_rows, read_label_fixes, read_report_requests,
                                       read_staged, read_table)
 
@@ -32,15 +32,19 @@ def _lowest_card(facts: DataFrame):
 # Loading and checking -------------------------------------------------------
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_source.ingest_csv_files(read_table(spark, data_dir, "card_txn_csv"))
+    """Append the good lines of landed files to staging, and the bad ones to quarantine."""
+    root = scratch_path(spark, "csv-files")
+    return cleaning.ingest_lines(read_table(spark, data_dir, "card_txn_csv"), root)
 
 
 def validate_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.validate_staging_rows(read_staged(spark, data_dir))
+    """Quarantine the staged rows that break a rule."""
+    return cleaning.quarantine_invalid(read_staged(spark, data_dir), scratch_path(spark, "invalid-rows"))
 
 
 def dedupe_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dedupe_staging(read_staged(spark, data_dir))
+    """Write staging without exact repeats, and the conflicting versions to quarantine."""
+    return cleaning.deduplicate(read_staged(spark, data_dir), scratch_path(spark, "deduplicated"))
 
 
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,16 +435,16 @@ def stream_daily_fraud_totals(spark, data_dir):
     log = _staged_changes(spark, data_dir, root)
     daily_totals.start_daily_totals(versions.change_log_stream(spark, log), f"{root}/totals",
                                     f"{root}/_checkpoints/totals").awaitTermination()
-    return daily_totals.final_totals(spark, f"{root}/totals")
+    return daily_totals.daily_totals(spark, f"{root}/totals")
 
 
 def stream_velocity_alerts(spark, data_dir):
     from cardrisk.streaming import velocity, versions
     root = scratch_path(spark, "stream-velocity")
     log = _staged_changes(spark, data_dir, root)
-    velocity.start_velocity_alerts(versions.change_log_stream(spark, log), f"{root}/alerts",
-                                   f"{root}/_checkpoints/alerts").awaitTermination()
-    return velocity.final_alerts(spark, f"{root}/alerts")
+    velocity.start_hourly_counts(versions.change_log_stream(spark, log), f"{root}/hours",
+                                 f"{root}/_checkpoints/hours").awaitTermination()
+    return velocity.velocity_alerts(spark, f"{root}/hours")
 
 
 # Batches, refresh and model --------------------------------------------------------
