@@ -30,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from cardrisk.llm.tables import small_batches
 from cardrisk.llm.words import WordIds, Words, split_words, text_blocks
 
 MARK = "▁"
@@ -321,6 +322,7 @@ def encode(df: DataFrame, model: bytes, text_column: str = "text", into: str = "
     """
     if into in df.columns:
         raise ValueError(f"column {into} is there already")
+    small_batches(df.sparkSession)
     return df.mapInArrow(lambda it: _encode(it, model, text_column, into),
                          T.StructType([*df.schema.fields, T.StructField(into, T.ArrayType(T.IntegerType()))]))
 
@@ -329,5 +331,6 @@ def decode(df: DataFrame, model: bytes, ids_column: str = "piece_ids", into: str
     """``df`` with the text of each row's piece ids in a new column; null stays null."""
     if into in df.columns:
         raise ValueError(f"column {into} is there already")
+    small_batches(df.sparkSession)
     return df.mapInArrow(lambda it: _decode(it, model, ids_column, into),
                          T.StructType([*df.schema.fields, T.StructField(into, T.StringType())]))

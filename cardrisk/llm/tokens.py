@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 
 from cardrisk.llm.columns import longs
 from cardrisk.llm.grammar import Grammar, compress
+from cardrisk.llm.tables import small_batches
 from cardrisk.llm.words import WordIds, split_words, text_blocks
 
 MAGIC = b"TOKPAIR1"
@@ -128,6 +129,7 @@ def write_tokens(df: DataFrame, path: str, definition: str, end_id: int, id_colu
     last = F.size(F.filter(edges, lambda e: e <= F.col("id")))
     dealt = rows.withColumn("range", F.when(F.col("id").isNull(), -1).otherwise(
         first + F.pmod(F.hash("text"), last - first + 1)).cast("int"))
+    small_batches(df.sparkSession)
     (dealt.repartition(ranges, "range").sortWithinPartitions("range", "id", "text")
      .mapInArrow(lambda it: _shards(it, definition, end_id), _SHARD).write.parquet(path))
 
