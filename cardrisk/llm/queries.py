@@ -15,7 +15,7 @@ from cardrisk.llm.repeats import remove_repeats
 from cardrisk.llm.simhash import near_duplicates
 from cardrisk.llm.tokens import read_tokens, write_tokens
 from cardrisk.llm.urls import judge_urls
-from cardrisk.llm.warc import read_archives, write_archives
+from cardrisk.llm.warc import capture_history, read_archives, write_archives
 from cardrisk.session import scratch_path
 
 #: Host, path and verdict of the standing url rules.
@@ -82,10 +82,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of all pages, written as WARC archives and read back."""
+    """Records of all pages, written as WARC archives, read back and listed in order of url and time."""
     path = scratch_path(spark, "archives")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
-    return read_archives(spark, path).select(
+    return capture_history(read_archives(spark, path)).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

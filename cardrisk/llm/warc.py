@@ -7,9 +7,9 @@ file system Spark can write, and each file is one gzip stream.
 Of pages with equal content one is stored as a response; the others become
 revisit records that name it.
 
-Each task that reads an archive lists its captures sorted by url key and time.
-To order all captures, these sorted runs are dealt to ranges of keys, and a
-loser tree merges the runs of each range.
+To order all captures, each task that reads archives sorts its own by url key
+and time.  These sorted runs are dealt to ranges of keys, and a loser tree
+merges the runs of each range.
 """
 
 from __future__ import annotations
@@ -20,16 +20,20 @@ import hashlib
 import io
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.llm.tables import written
 from cardrisk.llm.urls import host_of, path_of, sort_key
 
 LINE = "\r\n"
 _CAPTURE = ("run string, id long, date string, url string, record_type string, refers_to long, "
             "payload_bytes long, payload_digest string, payload binary")
 _RECORD = "urn:page:"
+# Bits below the task's number in an increasing id.
+_RUN = 33
 
 
 def _base32(data: Column) -> Column:
@@ -181,35 +185,38 @@ class LoserTree:
             self.losers[0] = winner
 
 
-_HISTORY = "key string, date string, id long, url string, record_type string, payload_digest string, run string"
+_HISTORY = ("key string, date string, id long, url string, record_type string, refers_to long, "
+            "payload_bytes long, payload_digest string, run string")
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the runs of one range of keys; within a run, rows come in order."""
+    """Merge the sorted runs of one range of keys; ``at`` holds each row's run and its place there."""
     names = [f.split()[0] for f in _HISTORY.split(", ")]
     batches = list(batches)
     if not batches:
         return
     table = pa.Table.from_batches(batches)
-    runs: dict[str, list[int]] = {}
-    for at, run in enumerate(table.column("run").to_pylist()):
-        runs.setdefault(run, []).append(at)
+    at = table.column("at").to_numpy()
+    order = np.argsort(at)
+    runs = np.split(order, np.flatnonzero(np.diff(at[order] >> _RUN)) + 1)
     keys = list(zip(*(table.column(c).to_pylist() for c in ("key", "date"))))
     ids = table.column("id").to_pylist()
-    merged = LoserTree([((*keys[at], ids[at] is not None, ids[at] or 0, at) for at in run) for run in runs.values()])
-    order = pa.array([row[-1] for row in merged], pa.int64())
-    yield from table.select(names).take(order).combine_chunks().to_batches()
+    merged = LoserTree([((*keys[k], ids[k] is not None, ids[k] or 0, k) for k in run.tolist()) for run in runs])
+    yield from table.select(names).take(pa.array([row[-1] for row in merged], pa.int64())).combine_chunks().to_batches()
 
 
 def capture_history(captures: DataFrame, ranges: int | None = None) -> DataFrame:
     """Captures in the order of url key, time and id, over all partitions.
 
     The key is the url's host with its labels reversed, then its path.  Urls
-    without a host come first.
+    without a host come first.  The sorted runs are written below the shared
+    checkpoint folder, so archives are read once.
     """
     ranges = ranges or int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     url = F.col("url")
     key = F.concat(sort_key(host_of(url)), F.lit(")"), path_of(url))
-    index = captures.select(key.alias("key"), "date", "id", "url", "record_type", "payload_digest", "run")
-    return (index.repartitionByRange(ranges, "key", "date", "id").sortWithinPartitions("run", "key", "date", "id")
+    index = captures.select(key.alias("key"), *[f.split()[0] for f in _HISTORY.split(", ")[1:]])
+    # The numbers ascend within a task, and their upper bits name the task.
+    runs = index.sortWithinPartitions("key", "date", "id").withColumn("at", F.monotonically_increasing_id())
+    return (written(runs, "capture-runs").repartitionByRange(ranges, "key", "date", "id")
             .mapInArrow(_merge, _HISTORY))

@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import random
 
+from cardrisk.llm.queries import page_archives
 from cardrisk.llm.warc import LoserTree, capture_history, read_archives, write_archives
 from cardrisk.session import scratch_path
 
@@ -54,3 +55,21 @@ def test_history_is_in_order(spark):
     write_archives(spark.createDataFrame(rows, SCHEMA).repartition(5), path, rows_per_file=20)
     got = [(r.key, r.date, r.id) for r in capture_history(read_archives(spark, path), ranges=4).collect()]
     assert got == sorted(got) and len(got) == 300
+
+
+def test_history_keeps_every_record(spark):
+    path = scratch_path(spark, "warc-test")
+    rows = [(i if i % 9 else None, f"http://h{i % 7}.org/é{i % 3}" if i % 5 else None, str(i % 50), "x") for i in range(300)]
+    write_archives(spark.createDataFrame(rows, SCHEMA).repartition(5), path, rows_per_file=20)
+    captures = read_archives(spark, path)
+    columns = ["id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "run"]
+    listed = capture_history(captures, ranges=4).select(columns).collect()
+    assert sorted(map(str, listed)) == sorted(map(str, captures.select(columns).collect()))
+    assert capture_history(captures.limit(0)).count() == 0
+
+
+def test_pages_are_listed_in_order_of_url(spark, tmp_path):
+    rows = [(i, f"http://h{i * 5 % 7}.org/{i % 3}", str(i % 50), "x") for i in range(300)]
+    spark.createDataFrame(rows, SCHEMA).repartition(5).write.parquet(str(tmp_path / "pages.parquet"))
+    got = [r.page_id for r in page_archives(spark, str(tmp_path)).collect()]
+    assert got == [i for i, *_ in sorted(rows, key=lambda r: (r[1], r[0]))]
