@@ -20,6 +20,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 # Words of a passage that counts as repeated; a power of two.
 WINDOW = 8
+# Repeated lines that any text may have; in one of a few lines they are a large share.
+SPARED_LINES = 2
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = """
@@ -88,23 +90,26 @@ def _repeated_words(words: Column) -> Column:
 def _counts(text: Column) -> Column:
     """All counts of a text as one struct."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return _let(_words(text), lambda words: F.struct(
+    repeats = _let(lines, lambda x: F.struct(
+        F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated")))
+    return _let(_words(text), lambda words: _let(repeats, lambda found: F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        found["repeated"].cast("long").alias("n_dup_lines"),
         _repeated_words(words).cast("long").alias("n_repeat_words"),
-        F.size(F.filter(words, lambda w: w.isin(_ANY_CASE))).cast("long").alias("n_stop_words")))
+        F.size(F.filter(words, lambda w: w.isin(_ANY_CASE))).cast("long").alias("n_stop_words"),
+        found["all"].cast("long").alias("n_lines"))))
 
 
 def _measures(counts: Column) -> dict[str, Column]:
-    share = lambda part: F.coalesce(F.try_divide(counts[part], counts["n_words"]), F.lit(0.0))
+    share = lambda part, whole="n_words": F.coalesce(F.try_divide(counts[part], counts[whole]), F.lit(0.0))
     return {
         "n_words": counts["n_words"],
         "mean_word_chars": share("word_chars"),
         "symbols_per_word": share("n_symbols"),
         "stop_word_share": share("n_stop_words"),
-        "dup_line_share": share("n_dup_lines"),
+        "dup_line_share": F.when(counts["n_dup_lines"] > SPARED_LINES, share("n_dup_lines", "n_lines")).otherwise(0.0),
         "repeat_word_share": share("n_repeat_words"),
     }
 

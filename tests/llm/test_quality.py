@@ -45,3 +45,14 @@ def test_prose_stays_and_junk_goes(spark):
     kept = df.where(F.size(verdict(F.col("text"))["failed"]) == 0)
     assert [r.doc_id for r in kept.collect()] == [1]
     assert df.limit(0).select(verdict(F.col("text"))).collect() == []
+
+
+def test_repeated_lines_are_counted_among_lines(spark):
+    rng = random.Random(5)
+    line = lambda: " ".join(rng.choice(["the", "of", "is"]) + f" w{rng.randrange(10**6)}" for _ in range(6))
+    few = [line(), "Read more", line(), "Read more", "Read more", line()]
+    rows = [(1, "\n".join(f"{line()}\nRead more" for _ in range(20))), (2, "\n\n".join(few)),
+            (3, "\n".join([line() for _ in range(20)] + ["Read more"] * 5)), (4, "\n \n".join([line()] + ["Read more"] * 5 + [line()]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    failed = {r.doc_id: r.failed for r in df.select("doc_id", verdict(F.col("text"))["failed"].alias("failed")).collect()}
+    assert failed == {1: ["dup_line_share"], 2: [], 3: [], 4: ["dup_line_share"]}
