@@ -50,10 +50,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without any benchmark item in them."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    leaking = leaks.select(F.col("id").alias("leaking_id")).distinct()
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+    """Documents without any benchmark item in them.
+
+    Ids may be missing or repeat, so a hash of id and text tells documents apart.
+    """
+    hashed = docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    leaks = find_leaks(hashed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_column="row_hash")
+    leaking = leaks.select(F.col("id").alias("row_hash")).distinct()
+    return hashed.join(leaking, "row_hash", "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,3 +25,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted(i for i, _ in got) == [0, 1, 5, 6]
     assert dict(got)[5] == texts[5]
     assert shared[:100] not in dict(got)[6] and clean[5] in dict(got)[6]
+
+
+def test_only_the_leaking_text_goes(spark, tmp_path):
+    item = " ".join(f"item{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"before {item} after"), (None, "clean"), (None, None), (7, item), (7, "clean too")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (None, None), (7, "clean too")}
