@@ -12,6 +12,7 @@ from cardrisk.llm.leaks import find_leaks
 from cardrisk.llm.pieces import decode, encode, read_model
 from cardrisk.llm.quality import verdict
 from cardrisk.llm.repeats import remove_repeats
+from cardrisk.llm.search import search, write_index
 from cardrisk.llm.simhash import near_duplicates
 from cardrisk.llm.tokens import read_tokens, write_tokens
 from cardrisk.llm.urls import judge_urls
@@ -110,3 +111,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's url."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), rules).withColumnRenamed("id", "page_id")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    documents = _documents(spark, data_dir)
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return search(write_index(documents), documents, items).withColumnRenamed("id", "doc_id")
