@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.language_model import score_documents
 from cardrisk.llm.leaks import find_leaks
+from cardrisk.llm.passages import remove_passages
 from cardrisk.llm.pieces import decode, encode, read_model
 from cardrisk.llm.quality import verdict
 from cardrisk.llm.repeats import remove_repeats
@@ -118,3 +119,9 @@ def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _documents(spark, data_dir)
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return search(write_index(documents), documents, items).withColumnRenamed("id", "doc_id")
+
+
+def passage_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur more than once."""
+    return remove_passages(_documents(spark, data_dir)).select(
+        F.col("document.doc_id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
