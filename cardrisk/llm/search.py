@@ -202,8 +202,8 @@ def _reaching(batches: Iterator[pa.RecordBatch], queries: _Queries, least: np.nd
         yield _candidates(query, ids[at], tags[at], bounds[query, at])
 
 
-def _score(batches: Iterator[pa.RecordBatch], queries: _Queries) -> Iterator[pa.RecordBatch]:
-    """Exact scores of whole texts for the queries listed with each."""
+def _score(batches: Iterator[pa.RecordBatch], queries: _Queries, k: int) -> Iterator[pa.RecordBatch]:
+    """Exact scores of whole texts for the queries listed with each; the ``k`` best of a batch are enough."""
     known = pa.array(queries.terms, pa.string())
     for batch in text_blocks(batches, "text"):
         words = split_terms(batch.column("text"))
@@ -214,14 +214,17 @@ def _score(batches: Iterator[pa.RecordBatch], queries: _Queries) -> Iterator[pa.
         shares, starts = _share(counts, factor[text]), np.searchsorted(text, np.arange(batch.num_rows + 1))
         found: list[tuple[int, int, int]] = []
         ids, held = longs(batch.column("id")), np.zeros(len(known), np.int64)
-        for k, wanted in enumerate(batch.column("queries").to_pylist()):
-            own = slice(starts[k], starts[k + 1])
+        for row, wanted in enumerate(batch.column("queries").to_pylist()):
+            own = slice(starts[row], starts[row + 1])
             held[term[own]] = shares[own]
-            found += [(q, ids[k], int(queries.parts[q][1] @ held[queries.parts[q][0]])) for q in wanted]
+            found += [(q, int(queries.parts[q][1] @ held[queries.parts[q][0]]), ids[row]) for q in wanted]
             held[term[own]] = 0
-        query, ids, scores = zip(*found) if found else ((), (), ())
+        query, scores, ids = np.array(found, np.int64).reshape(-1, 3).T
+        order = np.lexsort((ids, -scores, query))
+        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        best = order[place < k]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(query, pa.int32()), pa.array(ids, pa.int64()), pa.array(scores, pa.int64())],
+            [pa.array(query[best], pa.int32()), pa.array(ids[best]), pa.array(scores[best])],
             names=["query", "id", "score"])
 
 
@@ -258,11 +261,11 @@ def _weighed(index: DataFrame, items: pa.Table) -> _Queries | None:
     return _Queries(ids, terms, _hashes(terms), parts, figures["n"], figures["total"])
 
 
-def _exact(documents: DataFrame, candidates: DataFrame, queries: _Queries) -> DataFrame:
-    """Scores above 0 of candidate documents: (query, id, score)."""
+def _exact(documents: DataFrame, candidates: DataFrame, queries: _Queries, k: int) -> DataFrame:
+    """Scores above 0 of the candidate documents that can be among the ``k`` best: (query, id, score)."""
     wanted = candidates.groupBy("id", "tag").agg(F.collect_set("query").alias("queries"))
     return (documents.join(written(wanted, "search-candidates"), ["id", "tag"]).select("id", "text", "queries")
-            .mapInArrow(lambda it: _score(it, queries), "query int, id long, score long").where("score > 0"))
+            .mapInArrow(lambda it: _score(it, queries, k), "query int, id long, score long").where("score > 0"))
 
 
 def _first(scored: DataFrame, k: int) -> DataFrame:
@@ -280,13 +283,13 @@ def _search(index: DataFrame, documents: DataFrame, items: pa.Table, k: int) ->
     likely = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
     # With k exact scores at hand, the lowest of them is what any other document must reach.
     least = np.ones(len(queries.parts))
-    for query, score in (_first(_exact(documents, likely, queries), k).where(F.col("rank") == k)
+    for query, score in (_first(_exact(documents, likely, queries, k), k).where(F.col("rank") == k)
                          .select("query", "score").collect()):  # one row per query at most
         least[query] = score
     rest = blocks.mapInArrow(lambda it: _reaching(it, queries, least), _CANDIDATE)
     names = documents.sparkSession.createDataFrame(list(enumerate(queries.ids)), "query int, item_id long")
     no_id = lambda name: F.nullif(F.col(name), F.lit(_NO_ID))
-    return _first(_exact(documents, rest, queries), k).join(F.broadcast(names), "query").select(
+    return _first(_exact(documents, rest, queries, k), k).join(F.broadcast(names), "query").select(
         no_id("item_id").alias("item_id"), "rank", no_id("id").alias("id"), "score")
 
 
