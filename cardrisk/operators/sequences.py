@@ -23,7 +23,7 @@ from cardrisk.functions import fraud_loss, fraud_sum, half_up_ratio, rate_aggs,
 TS = "trans_date_trans_time"
 
 
-def _with_neighbour(rows: DataFrame, values: list[str], direction: int) -> DataFrame:
+def with_neighbour(rows: DataFrame, values: list[str], direction: int) -> DataFrame:
     """Add ``_nb_<v>`` holding ``v`` of the previous (-1) or next (+1) row of the card.
 
     Order within a card: time ascending with NULL first, then ``trans_num``.
@@ -54,7 +54,7 @@ def amount_changes(facts: DataFrame, cc_num: int | None = None) -> DataFrame:
     rows = facts.where(F.col("cc_num").isNotNull())
     if cc_num is not None:
         rows = rows.where(F.col("cc_num") == F.lit(cc_num).cast("long"))
-    rows = _with_neighbour(rows.select("trans_num", "cc_num", TS, "amt"), ["amt"], -1)
+    rows = with_neighbour(rows.select("trans_num", "cc_num", TS, "amt"), ["amt"], -1)
     return rows.select("trans_num", "cc_num", TS, "amt", F.col("_nb_amt").alias("prev_amt"),
                        (F.col("amt") - F.col("_nb_amt")).cast("decimal(11,2)").alias("amt_change"))
 
@@ -64,7 +64,7 @@ def time_to_next(facts: DataFrame, cc_num: int | None = None) -> DataFrame:
     rows = facts.where(F.col("cc_num").isNotNull())
     if cc_num is not None:
         rows = rows.where(F.col("cc_num") == F.lit(cc_num).cast("long"))
-    rows = _with_neighbour(rows.select("trans_num", "cc_num", TS), [TS], +1)
+    rows = with_neighbour(rows.select("trans_num", "cc_num", TS), [TS], +1)
     nxt = F.col(f"_nb_{TS}")
     return rows.select("trans_num", "cc_num", TS, nxt.alias("next_txn_time"),
                        F.timestamp_diff("MINUTE", F.col(TS), nxt).alias("mins_to_next"))

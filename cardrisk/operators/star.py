@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.operators.entities import card_profiles
 from cardrisk.operators.ranking import global_row_number
 from cardrisk.sources.staging import LAYOUT_COLUMNS, clean_merchant_name
 
@@ -160,10 +161,13 @@ def _staged_rules() -> list[tuple[str, Column]]:
     ]
 
 
+def _failed_rules() -> Column:
+    return F.array_sort(F.array_compact(F.array(*[F.when(p, F.lit(n)) for n, p in _staged_rules()])))
+
+
 def validate_staging_rows(staged: DataFrame) -> DataFrame:
     """Each staged row breaking a rule, with the sorted names of the broken rules."""
-    rules = F.array_compact(F.array(*[F.when(p, F.lit(n)) for n, p in _staged_rules()]))
-    return (staged.select("src_file", "row_id", "trans_num", F.array_sort(rules).alias("failed_rules"))
+    return (staged.select("src_file", "row_id", "trans_num", _failed_rules().alias("failed_rules"))
             .where(F.size("failed_rules") > 0)
             .dropDuplicates(["src_file", "row_id"]))
 
@@ -184,3 +188,43 @@ def staged_versions(distinct_rows: DataFrame) -> DataFrame:
         .withColumn("conflict", F.col("distinct_rows") > 1))
 
 
+def split_staged(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staged rows that break a rule, whole and with ``failed_rules``, and the others."""
+    judged = staged.withColumn("failed_rules", _failed_rules())
+    return judged.where(F.size("failed_rules") > 0), judged.where(F.size("failed_rules") == 0).drop("failed_rules")
+
+
+def settled_customers(facts: DataFrame) -> DataFrame:
+    """One holder per card: the profile of its latest purchase."""
+    return card_profiles(facts).select(*CUSTOMER_COLUMNS)
+
+
+def settled_merchants(facts: DataFrame) -> DataFrame:
+    """One row per merchant name, numbered from 1 by name.
+
+    The category is the one that most of its transactions carry, the lowest by
+    code points on a tie, and NULL only if none has one.  Transactions are
+    counted by name and category first, so a busy merchant adds one row for
+    each of its categories.
+    """
+    counted = facts.groupBy("merchant_name", "category").agg(F.count(F.lit(1)).alias("n"))
+    most = F.when(F.col("category").isNotNull(), F.struct(-F.col("n"), F.col("category")))
+    merchants = counted.groupBy("merchant_name").agg(F.min_by("category", most).alias("category"))
+    return global_row_number(merchants, [F.col("merchant_name").asc()], "_pos").select(
+        (F.col("_pos") + 1).cast("int").alias("merchant_id"), "merchant_name", "category")
+
+
+def conflicts(facts: DataFrame) -> DataFrame:
+    """Cards with several holder profiles and merchant names with several categories: (kind, name, variants)."""
+    def several(kind: str, key: str, *variant: str) -> DataFrame:
+        return (facts.select(key, *variant).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("variants"))
+                .where("variants > 1").select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("name"), "variants"))
+    return several("card_profiles", "cc_num", *CUSTOMER_COLUMNS[1:]).unionByName(
+        several("merchant_categories", "merchant_name", "category"))
+
+
+def joined_star(customers: DataFrame, merchants: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Every transaction with its merchant and the card's holder."""
+    return transactions.join(merchants, "merchant_id").join(customers, "cc_num").select(
+        "trans_num", "cc_num", "trans_date_trans_time", "amt", "is_fraud", "merchant_id", "merchant_name", "category",
+        "first", "last", "street", "city", "state", "job", "dob")

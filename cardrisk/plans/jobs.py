@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators import (anomalies, corrections, entities, layout, reports, segments,
-                                sequences, star)
-from cardrisk.plans import cleaning
+from cardrisk.operators import (anomalies, corrections, entities, history, layout, locations, reports,
+                                restatement, segments, sequences, star)
+from cardrisk.plans import cleaning, publish
 from cardrisk.plans import requests as request_plans
 from cardrisk.session import scratch_path
 from cardrisk.sources.staging import (fact_rows, read_label_fixes, read_report_requests,
@@ -69,8 +69,11 @@ def _star(spark: SparkSession, data_dir: str):
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each table once, and check what was written."""
     _, customers, merchants, transactions = _star(spark, data_dir)
-    return star.check_constraints(customers, merchants, transactions)
+    _, tables = publish.write_version(scratch_path(spark, "built-star"), {
+        "customers": customers, "merchants": merchants, "transactions": transactions})
+    return star.check_constraints(**tables)
 
 
 def merchant_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +304,27 @@ def rolling_hour_velocity(spark, data_dir):
     return anomalies.rolling_hour_velocity(_facts(spark, data_dir))
 
 
+def point_in_time_features(spark, data_dir):
+    return history.point_in_time_features(_facts(spark, data_dir))
+
+
+def fraud_episodes(spark, data_dir):
+    return history.fraud_episodes(_facts(spark, data_dir))
+
+
+def compromise_points(spark, data_dir):
+    return history.compromise_points(_facts(spark, data_dir))
+
+
+def merchant_location_spread(spark, data_dir):
+    """Measure every merchant, and write the rows far from its median point as a table."""
+    return locations.merchant_location_spread(_facts(spark, data_dir), scratch_path(spark, "far-rows"))
+
+
+def month_close_restatement(spark, data_dir):
+    return restatement.month_close_restatement(read_staged(spark, data_dir), read_label_fixes(spark, data_dir))
+
+
 # Reports ------------------------------------------------------------------------
 
 def category_report(spark, data_dir):
@@ -402,6 +426,11 @@ def load_star_schema(spark, data_dir):
     return load.load_star_schema(read_staged(spark, data_dir), scratch_path(spark, "warehouse"))
 
 
+def load_clean_star(spark, data_dir):
+    from cardrisk.plans import load
+    return load.load_clean_star(read_staged(spark, data_dir), scratch_path(spark, "clean-star"))
+
+
 def merge_staged_into_facts(spark, data_dir):
     from cardrisk.plans import load
     return load.merge_staged_into_facts(read_staged(spark, data_dir), scratch_path(spark, "facts"))

@@ -3,60 +3,100 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardrisk.operators import star
+from cardrisk.plans import publish
 from cardrisk.plans.storage import append_log, read_if_exists
-from cardrisk.sources.staging import FACT_COLUMNS, clean_merchant_name, newest_first
+from cardrisk.sources.files import read_staging_csv, staged_rows
+from cardrisk.sources.staging import FACT_COLUMNS, STAGED_SCHEMA, clean_merchant_name, fact_rows, newest_first
 
-# Declared types of the three modelled tables.
-TABLE_DDL = {
-    "customers": "cc_num BIGINT, first STRING, last STRING, gender STRING, street STRING, "
-                 "city STRING, state STRING, zip STRING, lat DECIMAL(9,6), long DECIMAL(9,6), "
-                 "city_pop INT, job STRING, dob DATE",
-    "merchants": "merchant_id INT, merchant_name STRING, category STRING",
-    "transactions": "trans_num STRING, cc_num BIGINT, merchant_id INT, "
-                    "trans_date_trans_time TIMESTAMP_NTZ, unix_time BIGINT, amt DECIMAL(10,2), "
-                    "merch_lat DECIMAL(9,6), merch_long DECIMAL(9,6), is_fraud TINYINT",
-}
+def create_staging(spark: SparkSession, table: str, root: str, replace: bool = False) -> None:
+    """Create the typed staging table ``db.name`` when absent.
 
-
-def create_tables(spark: SparkSession, db: str, root: str) -> None:
-    """Create the namespace and the three typed tables when absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/database'")
-    for name, ddl in TABLE_DDL.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} ({ddl}) USING parquet "
-                  f"LOCATION '{root}/{name}/initial'")
+    With ``replace`` an empty table in a new folder takes the place of the old
+    one, whose files stay where they are.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STAGED_SCHEMA)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+              f"LOCATION '{root}/staging-{uuid.uuid4().hex[:12]}'")
+
+
+def load_csv_files(spark: SparkSession, paths: str | Sequence[str], table: str, root: str,
+                   replace: bool = False) -> DataFrame:
+    """Append comma-separated transaction files to a staging table; return (table_name, rows_loaded).
+
+    Fields bind to the declared columns by position.  Nothing is removed:
+    loading a file again repeats its rows, and labels of any number stay, for
+    `quarantine_invalid` to judge.  A line that does not fit the layout stops
+    the load before anything is appended.
+    """
+    create_staging(spark, table, root, replace)
+    parsed = read_staging_csv(spark, paths, check_label=False)
+    reject = F.raise_error(F.concat_ws(" ", F.lit("bad line:"), "src_file", F.col("line_no").cast("string"), "reason"))
+    checked = parsed.withColumn("kind", F.when(F.col("kind") == "bad", reject.cast("string")).otherwise(F.col("kind")))
+    staged_rows(checked).write.insertInto(table)
+    return spark.table(table).agg(F.count(F.lit(1)).alias("rows_loaded")).select(
+        F.lit(table).alias("table_name"), "rows_loaded")
 
 
 def load_star_schema(staged: DataFrame, root: str, db: str = "card_risk") -> DataFrame:
     """Build, check and (only if every check passes) publish the star schema.
 
-    The three tables are written to a new version folder each; the catalog
-    tables are switched to the new folders only after all three writes have
-    committed, so readers see either the old or the new schema, never a mix.
-    Returns the eight constraint rows with ``written``.
+    The tables are written once, checked as written, and published together;
+    a failed check leaves the current tables as they are.  Views in ``db``
+    follow the published version.  Returns the eight constraint rows with
+    ``written``; `publish.published_counts` reports the loaded rows.
     """
-    spark = staged.sparkSession
     merchants = star.build_merchants(staged).drop("categories_for_name")
-    customers = star.build_customers(staged).drop("profiles_for_card")
-    transactions = star.build_transactions(staged, merchants)
-    checks = star.check_constraints(customers, merchants, transactions).collect()
+    built = {"customers": star.build_customers(staged).drop("profiles_for_card"), "merchants": merchants,
+             "transactions": star.build_transactions(staged, merchants)}
+    return _publish_checked(built, root, db)
+
+
+def _publish_checked(built: dict[str, DataFrame], root: str, db: str) -> DataFrame:
+    version, tables = publish.write_version(root, built)
+    checks = star.check_constraints(tables["customers"], tables["merchants"], tables["transactions"]).collect()
     ok = all(r["violations"] == 0 for r in checks)
     if ok:
-        version = uuid.uuid4().hex[:12]
-        built = {"customers": customers, "merchants": merchants, "transactions": transactions}
-        for name, df in built.items():
-            df.write.mode("errorifexists").parquet(f"{root}/{name}/v={version}")
-        create_tables(spark, db, root)
-        for name in built:
-            spark.sql(f"ALTER TABLE {db}.{name} SET LOCATION '{root}/{name}/v={version}'")
-            spark.sql(f"REFRESH TABLE {db}.{name}")
+        publish.publish(root, version, tables)
+        publish.create_views(root, db, tables)
     schema = "constraint_name STRING, violations BIGINT, written BOOLEAN"
-    return spark.createDataFrame([(r["constraint_name"], r["violations"], ok) for r in checks], schema)
+    return tables["customers"].sparkSession.createDataFrame(
+        [(r["constraint_name"], r["violations"], ok) for r in checks], schema)
+
+
+def load_clean_star(staged: DataFrame, root: str, db: str = "card_risk") -> DataFrame:
+    """Load the star schema from dirty staging; return its transactions with their merchant and holder.
+
+    Rows that break a rule only go to ``quarantine``, with the rules' names.
+    What is left is settled so that all constraints hold: the latest version of
+    each transaction, the holder's profile of a card's latest purchase, and the
+    category that most of a merchant's transactions carry.  Cards and merchants
+    that had to be settled are listed in ``conflicts``.  All five tables are
+    published together, after the checks.
+    """
+    rejected, valid = star.split_staged(staged)
+    # Written once, as every table is built from it.
+    _, parts = publish.write_version(f"{root}/_work", {"facts": fact_rows(valid)})
+    facts = parts["facts"]
+    merchants = star.settled_merchants(facts)
+    named = facts.join(merchants.select("merchant_id", "merchant_name"), "merchant_name")
+    checks = _publish_checked({
+        "customers": star.settled_customers(facts), "merchants": merchants,
+        "transactions": named.select(*star.TRANSACTION_COLUMNS), "conflicts": star.conflicts(facts),
+        "quarantine": rejected}, root, db)
+    broken = [r["constraint_name"] for r in checks.where("NOT written AND violations > 0").collect()]
+    if broken:
+        raise ValueError(f"constraints do not hold: {', '.join(broken)}")
+    return star.joined_star(*publish.published(staged.sparkSession, root, "customers", "merchants", "transactions"))
 
 
 VERSION_COLUMNS = ["arrived_at", "src_file", "row_id"]

@@ -6,9 +6,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from cardrisk.plans import ingest, load
+from cardrisk.plans import ingest, load, publish
 from cardrisk.sources import csv as csv_source
-from cardrisk.sources.staging import FACT_COLUMNS, STAGED_SCHEMA, fact_rows, read_staged, read_table
+from cardrisk.sources import files
+from cardrisk.sources.staging import FACT_COLUMNS, LAYOUT_COLUMNS, STAGED_SCHEMA, fact_rows, read_staged, read_table
 
 
 def _fresh(tmp_path, name):
@@ -110,6 +111,68 @@ def test_load_star_schema_writes_only_clean_input(spark, tmp_path):
     assert spark.table(f"{db}.transactions").count() == 3
 
 
+def test_csv_files_give_every_value_back(spark, tmp_path):
+    texts = ["", " ", "\\N", '"', 'a "b", c', "É, ", "\\", "x\ry", ",", None]   # made up to need care
+    rows = [_staged_row(t, None if i == 3 else i, t, t, t, i) for i, t in enumerate(texts)]
+    staged = _staged(spark, rows + rows[:2]).withColumn("is_fraud", F.lit(7).cast("byte"))
+    table, root = f"csv_{uuid.uuid4().hex[:8]}.staging", _fresh(tmp_path, "csv-files")
+    files.write_csv_files(staged.repartition(3), f"{root}/a")
+    load.load_csv_files(spark, f"{root}/a", table, root)
+    assert sorted(_rows(spark.table(table), LAYOUT_COLUMNS), key=str) == sorted(_rows(staged, LAYOUT_COLUMNS), key=str)
+    assert load.load_csv_files(spark, f"{root}/a", table, root).collect() == [(table, 24)]   # appended
+    assert load.load_csv_files(spark, f"{root}/a", table, root, replace=True).first()["rows_loaded"] == 12
+
+
+def test_csv_load_stops_at_a_bad_line(spark, tmp_path):
+    table, root = f"csv_{uuid.uuid4().hex[:8]}.staging", _fresh(tmp_path, "csv-files")
+    files.write_csv_files(_staged(spark, [_staged_row("t1", 1, "Shop", "travel")]), f"{root}/a")
+    (tmp_path / "bad.csv").write_text(",header\n1,2,3\n")
+    with pytest.raises(Exception, match="bad line"):
+        load.load_csv_files(spark, [f"{root}/a", str(tmp_path / "bad.csv")], table, root)
+    assert spark.table(table).count() == 0
+    with pytest.raises(Exception, match="line break in merchant"):
+        files.write_csv_files(_staged(spark, [_staged_row("t1", 1, "Shop\nA", "travel")]), f"{root}/b")
+
+
+def test_tables_are_published_together(spark, tmp_path, monkeypatch):
+    db, root = f"publish_{uuid.uuid4().hex[:8]}", _fresh(tmp_path, "star")
+    first = _staged(spark, [_staged_row("t1", 1, "fraud_Shop", "travel")])
+    more = first.unionByName(_staged(spark, [_staged_row("t2", 2, "Store", "home", row_id=2)]))
+    load.load_star_schema(first, root, db)
+    count = lambda: [spark.table(f"{db}.{t}").count() for t in ("customers", "merchants", "transactions")]
+    assert count() == [1, 1, 1]
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(publish, "publish", stop)   # all tables are written by then
+    with pytest.raises(RuntimeError):
+        load.load_star_schema(more, root, db)
+    assert count() == [1, 1, 1]
+    assert publish.published(spark, root, "transactions")[0].count() == 1
+    monkeypatch.undo()
+    load.load_star_schema(more, root, db)
+    assert count() == [2, 2, 2]
+    assert {tuple(r) for r in publish.published_counts(spark, root).collect()} == {
+        ("customers", 2), ("merchants", 2), ("transactions", 2)}
+
+
+def test_clean_star_settles_conflicts(spark, tmp_path):
+    rows = [_staged_row("t1", 1, "fraud_Shop", "travel"), _staged_row("t2", 1, "Shop", "home", row_id=2),
+            _staged_row("t3", 1, "Shop", None, first="Bo", row_id=3), _staged_row("t4", 1, "Shop", None, row_id=4),
+            _staged_row("t5", 1, "Shop", None, row_id=5), _staged_row("t6", None, "Lost", "home", row_id=6),
+            _staged_row("t7", 2, "Store", None, row_id=7)]
+    db, root = f"clean_{uuid.uuid4().hex[:8]}", _fresh(tmp_path, "clean")
+    got = load.load_clean_star(_staged(spark, rows), root, db)
+    columns = ["trans_num", "merchant_id", "merchant_name", "category", "first"]
+    want = [(f"t{k}", 1, "Shop", "home", "Ann") for k in range(1, 6)] + [("t7", 2, "Store", None, "Ann")]
+    assert _rows(got, columns) == want
+    assert _rows(load.load_clean_star(_staged(spark, rows), root, db), columns) == want   # a rerun changes nothing
+    assert _rows(spark.table(f"{db}.conflicts"), ["kind", "name", "variants"]) == [
+        ("card_profiles", "1", 2), ("merchant_categories", "Shop", 3)]
+    assert _rows(spark.table(f"{db}.quarantine"), ["trans_num", "failed_rules"]) == [("t6", ["null_cc_num"])]
+
+
 @pytest.mark.parametrize("by", ["cc_num", "merchant_name", "trans_date_trans_time", "is_fraud",
                                 "is_fraud,txn_month"])
 def test_write_clustered_keeps_every_row(spark, sf0001, tmp_path, by):
