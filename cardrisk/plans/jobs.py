@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators import (anomalies, corrections, entities, history, layout, locations, reports,
                                 restatement, segments, sequences, star)
-from cardrisk.plans import cleaning, publish
+from cardrisk.plans import cleaning, layouts, publish
 from cardrisk.plans import requests as request_plans
 from cardrisk.session import scratch_path
 from cardrisk.sources.staging import (fact_rows, read_label_fixes, read_report_requests,
@@ -378,7 +378,8 @@ def apply_label_corrections(spark, data_dir):
 
 
 def write_clustered_layout(spark, data_dir):
-    return layout.write_clustered_layout(_facts(spark, data_dir), scratch_path(spark, "layout"))
+    """Write the layout and publish it for the lookups below."""
+    return layouts.write_layout(spark, data_dir)
 
 
 def card_history(spark, data_dir):
@@ -388,15 +389,15 @@ def card_history(spark, data_dir):
 
 
 def card_history_clustered(spark, data_dir):
-    facts = _facts(spark, data_dir)
-    path = scratch_path(spark, "layout")
-    layout.write_clustered_layout(facts, path)
-    card = layout.read_clustered_layout(spark, path).agg(F.min("cc_num")).first()[0]
+    """History of the lowest card number, from the published layout."""
+    path, card = layouts.published_layout(spark, data_dir)
     return layout.card_history_clustered(spark, path, card)
 
 
 def fraud_in_period(spark, data_dir):
-    return reports.fraud_in_period(_facts(spark, data_dir))
+    """Frauds of a month, from the published layout's folders for that label and month."""
+    path, _ = layouts.published_layout(spark, data_dir)
+    return reports.fraud_in_period(layout.read_clustered_layout(spark, path))
 
 
 def key_cardinality(spark, data_dir):
@@ -473,7 +474,8 @@ def stream_velocity_alerts(spark, data_dir):
     log = _staged_changes(spark, data_dir, root)
     velocity.start_hourly_counts(versions.change_log_stream(spark, log), f"{root}/hours",
                                  f"{root}/_checkpoints/hours").awaitTermination()
-    return velocity.velocity_alerts(spark, f"{root}/hours")
+    velocity.velocity_alerts(spark, f"{root}/hours").write.parquet(f"{root}/alerts")
+    return spark.read.parquet(f"{root}/alerts")
 
 
 # Batches, refresh and model --------------------------------------------------------

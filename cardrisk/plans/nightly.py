@@ -9,11 +9,14 @@ Steps, in order:
 5. ``daily_summary``           -- refresh the daily view (corrected labels)
 6. ``high_risk_customers``     -- refresh the high-risk view (corrected labels)
 
-Every step writes to paths fixed by the run date and records ``(step,
-rows_out)`` in a log only after its output is written.  A rerun with the
-same date skips recorded steps and resumes at the first unfinished one; a
-failing step stops the run before anything later.  The views are refreshed
-only after the corrected facts are written.
+Every attempt at a step writes to a folder of its own, which the log names,
+with the step's row count, once it is complete.  A rerun with the same date
+skips recorded steps and resumes at the first unfinished one, whatever a
+stopped attempt left behind; a failing step stops the run before anything
+later.  The views are refreshed only after the corrected facts are written.
+
+Lines loaded from files are newer than any row staged otherwise; among them
+the greatest file name, then the greatest line number wins.
 
 Run it as ``python -m cardrisk.plans.nightly --data-dir D --state-dir S --run-date YYYY-MM-DD``.
 """
@@ -22,6 +25,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,55 +40,38 @@ STEPS = ["incremental_csv_load", "merge_staged_into_facts", "apply_label_correct
          "write_clustered_layout", "daily_summary", "high_risk_customers"]
 LOG_SCHEMA = T.StructType([T.StructField("run_date", T.StringType()),
                            T.StructField("step", T.StringType()),
-                           T.StructField("rows_out", T.LongType())])
-
-
-def _step_outputs(spark: SparkSession, data_dir: str, root: str, run: str):
-    """Callables producing each step's written result (a DataFrame read back)."""
-    staged = read_staged(spark, data_dir)
-    fixes = read_label_fixes(spark, data_dir)
-
-    def csv_load():
-        return ingest.incremental_csv_load(read_table(spark, data_dir, "card_txn_csv"), f"{root}/csv")
-
-    def merge():
-        return load.merge_staged_into_facts(staged, f"{root}/facts")
-
-    def correct():
-        path = f"{root}/corrected/run={run}"
-        done = read_if_exists(spark, path, layout.LAYOUT_SCHEMA)
-        facts = load.current_facts(spark, f"{root}/facts")
-        if done is not None:
-            return spark.read.parquet(path)
-        return corrections.write_corrected_snapshot(facts, fixes, path, f"{root}/corrections_rejected/run={run}")
-
-    def clustered():
-        corrected = spark.read.parquet(f"{root}/corrected/run={run}")
-        return layout.write_clustered_layout(corrected, f"{root}/layout/run={run}")
-
-    def corrected_profile_rows() -> DataFrame:
-        # The views need holder profiles, which the fact table does not carry:
-        # use the latest staged versions with the corrected labels.
-        return corrections.corrected_rows(fact_rows(staged), fixes)
-
-    def view(name, build):
-        def run_view():
-            df = build(corrected_profile_rows())
-            path = f"{root}/views/{name}/run={run}"
-            df.write.mode("overwrite").parquet(path)
-            out = spark.read.parquet(path)
-            out.createOrReplaceTempView(name)
-            return out
-        return run_view
-
-    return {
-        "incremental_csv_load": csv_load,
-        "merge_staged_into_facts": merge,
-        "apply_label_corrections": correct,
-        "write_clustered_layout": clustered,
-        "daily_summary": view("daily_summary", reports.daily_summary),
-        "high_risk_customers": view("high_risk_customers", reports.high_risk_customers),
-    }
+                           T.StructField("rows_out", T.LongType()),
+                           T.StructField("path", T.StringType())])
+# Arrival of loaded lines in the order of versions: after every staged row.
+LOADED = "9999-12-31 00:00:00"
+
+
+def _all_rows(spark: SparkSession, data_dir: str, csv_root: str) -> DataFrame:
+    """Staged rows and the lines loaded from files, each able to replace an older version."""
+    loaded = ingest.staged_from_csv(spark, csv_root).where(F.col("trans_num").isNotNull())
+    loaded = loaded.withColumn("row_id", F.col("line_no")).withColumn("arrived_at", F.lit(LOADED).cast("timestamp"))
+    return read_staged(spark, data_dir).unionByName(loaded.drop("line_no"))
+
+
+def _run_step(spark: SparkSession, step: str, data_dir: str, root: str, path: str, done: dict[str, str]) -> DataFrame:
+    """Write one step's result, using the paths of the steps ``done`` before it."""
+    csv_root = f"{root}/csv"
+    if step == "incremental_csv_load":
+        return ingest.incremental_csv_load(read_table(spark, data_dir, "card_txn_csv"), csv_root)
+    rows, fixes = _all_rows(spark, data_dir, csv_root), read_label_fixes(spark, data_dir)
+    if step == "merge_staged_into_facts":
+        return load.merge_staged_into_facts(rows, f"{root}/facts")
+    if step == "apply_label_corrections":
+        return corrections.write_corrected_snapshot(load.current_facts(spark, f"{root}/facts"), fixes,
+                                                    path, f"{path}-rejected")
+    if step == "write_clustered_layout":
+        return layout.write_clustered_layout(spark.read.parquet(done["apply_label_corrections"]), path)
+    # The views need holder profiles, which the fact table does not carry: they
+    # use the latest versions with the corrected labels.
+    getattr(reports, step)(corrections.corrected_rows(fact_rows(rows), fixes)).write.parquet(path)
+    view = spark.read.parquet(path)
+    view.createOrReplaceTempView(step)
+    return view
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str, state_dir: str, run_date: str,
@@ -96,17 +83,18 @@ def nightly_refresh(spark: SparkSession, data_dir: str, state_dir: str, run_date
     root = state_dir.rstrip("/")
     log_path = f"{root}/_steps"
     log = read_if_exists(spark, log_path, LOG_SCHEMA)
-    done = set() if log is None else {
-        r["step"] for r in log.where(F.col("run_date") == run_date).select("step").distinct().collect()}
-    outputs = _step_outputs(spark, data_dir, root, run_date)
+    done = {} if log is None else {
+        r["step"]: r["path"] for r in log.where(F.col("run_date") == run_date).collect()}   # one row per step
     for step in STEPS:
         if step not in done:
-            rows_out = outputs[step]().count()
-            append_log(spark, log_path, [(run_date, step, rows_out)], LOG_SCHEMA)
+            path = f"{root}/{step}/run={run_date}/{uuid.uuid4().hex[:12]}"
+            rows_out = _run_step(spark, step, data_dir, root, path, done).count()
+            append_log(spark, log_path, [(run_date, step, rows_out, path)], LOG_SCHEMA)
+            done[step] = path
         if step == stop_after:
             break
     log = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("run_date") == run_date)
-    return log.groupBy("step").agg(F.max("rows_out").alias("rows_out"))
+    return log.select("step", "rows_out")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -2,11 +2,14 @@
 
 import uuid
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardrisk.operators import corrections, reports
-from cardrisk.plans import nightly, report_batch
-from cardrisk.sources.staging import fact_rows, read_label_fixes, read_report_requests, read_staged, read_table
+from cardrisk.plans import jobs, layouts, nightly, report_batch
+from cardrisk.sources.csv import ingest_csv_files
+from cardrisk.sources.staging import clean_merchant_name, fact_rows, read_label_fixes, read_report_requests, read_staged, read_table
 
 
 def _expected_problem(r):
@@ -56,25 +59,69 @@ def _steps(df):
     return {r["step"]: r["rows_out"] for r in df.collect()}
 
 
-def test_nightly_refresh_resumes_to_the_same_result(spark, sf0001, tmp_path):
+def test_nightly_refresh_resumes_to_the_same_result(spark, sf0001, tmp_path, monkeypatch):
     whole = _steps(nightly.nightly_refresh(spark, sf0001, str(tmp_path / "whole"), "2021-02-10"))
     assert list(whole) and set(whole) == set(nightly.STEPS)
 
+    # Stop once after a step and once in the middle of the next one's output.
     state = str(tmp_path / "stopped")
     part = _steps(nightly.nightly_refresh(spark, sf0001, state, "2021-02-10",
-                                          stop_after="apply_label_corrections"))
-    assert set(part) == set(nightly.STEPS[:3])
-    resumed = _steps(nightly.nightly_refresh(spark, sf0001, state, "2021-02-10"))
-    assert resumed == whole
+                                          stop_after="merge_staged_into_facts"))
+    assert set(part) == set(nightly.STEPS[:2])
+    write = corrections.write_corrected_snapshot
 
-    staged = read_staged(spark, sf0001)
-    facts = fact_rows(staged)
+    def stop_halfway(facts, fixes, path, rejected):
+        write(facts.limit(5), fixes, path, rejected)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(corrections, "write_corrected_snapshot", stop_halfway)
+    with pytest.raises(RuntimeError):
+        nightly.nightly_refresh(spark, sf0001, state, "2021-02-10")
+    monkeypatch.undo()
+    assert _steps(nightly.nightly_refresh(spark, sf0001, state, "2021-02-10")) == whole
+
+    # Loaded lines join the facts as the newest versions.
+    lines = read_table(spark, sf0001, "card_txn_csv")
+    loaded = ingest_csv_files(lines).where("trans_num IS NOT NULL")
+    rows = read_staged(spark, sf0001).withColumn("_line", F.lit(0)).unionByName(
+        loaded.withColumnRenamed("line_no", "_line").withColumn("arrived_at", F.lit(None).cast("timestamp")))
+    newest = Window.partitionBy("trans_num").orderBy(
+        F.col("_line").cast("boolean").desc(), F.col("arrived_at").desc(), F.col("src_file").desc(),
+        F.col("_line").desc(), F.col("row_id").desc())
+    facts = (rows.where("merchant IS NOT NULL").withColumn("_v", F.row_number().over(newest)).where("_v = 1")
+             .withColumn("merchant_name", clean_merchant_name(F.col("merchant"))))
     corrected = corrections.corrected_rows(facts, read_label_fixes(spark, sf0001))
     n_facts = facts.count()
-    assert whole["incremental_csv_load"] == \
-        read_table(spark, sf0001, "card_txn_csv").select("src_file").distinct().count()
-    assert whole["merge_staged_into_facts"] == n_facts
-    assert whole["apply_label_corrections"] == n_facts
-    assert whole["write_clustered_layout"] == n_facts
+    assert n_facts > fact_rows(read_staged(spark, sf0001)).count()
+    assert whole["incremental_csv_load"] == lines.select("src_file").distinct().count()
+    for step in nightly.STEPS[1:4]:
+        assert whole[step] == n_facts
     assert whole["daily_summary"] == reports.daily_summary(corrected).count()
     assert whole["high_risk_customers"] == reports.high_risk_customers(corrected).count()
+
+
+def _scanned(df) -> int:
+    """Rows that the scans of a finished plan put out."""
+    df.collect()
+    plan, total = [df._jdf.queryExecution().executedPlan()], 0
+    while plan:
+        node = plan.pop()
+        if node.nodeName().startswith("AdaptiveSparkPlan"):
+            node = node.executedPlan()
+        if node.nodeName().startswith("Scan"):
+            total += node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            plan.append(node.plan())
+        plan += [node.children().apply(i) for i in range(node.children().length())]
+    return total
+
+
+def test_lookups_share_one_layout_and_prune_it(spark, sf001, monkeypatch):
+    written = []
+    write = layouts.write_layout
+    monkeypatch.setattr(layouts, "write_layout", lambda *a: written.append(a) or write(*a))
+    total = jobs.write_clustered_layout(spark, sf001).count()
+    period, history = jobs.fraud_in_period(spark, sf001), jobs.card_history_clustered(spark, sf001)
+    assert len(written) == 1
+    assert _scanned(period) < total / 100
+    assert _scanned(history) < total / 2   # small files: each month's one page is read whole
