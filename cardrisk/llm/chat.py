@@ -94,14 +94,20 @@ def format_chats(df: DataFrame, id_column: str = "conv_id", turn_column: str = "
     attachments = F.transform("held", lambda p, k: F.struct(
         (F.col("before") + k).alias("number"), p["kind"].alias("kind"), p["uri"].alias("uri"),
         _expanded(p).alias("tokens")))
-    plain = F.array_join(F.transform("parts", lambda p: escape(F.coalesce(p["text"], F.lit("")))), "")
-    # Attachments ahead of a part give its placeholder's number.
-    mixed = F.array_join(F.transform("parts", lambda p, k: F.when(
-        F.coalesce(p["kind"].isin("image", "audio", "document"), F.lit(False)),
-        F.concat(F.lit("<|"), p["kind"], F.lit(":"),
-                 (F.col("before") + F.size(F.filter(F.slice("parts", F.lit(1), k), lambda q: q["kind"].isin(
-                     "image", "audio", "document")))).cast("string"), F.lit("|>")))
-        .otherwise(escape(F.coalesce(p["text"], F.lit(""))))), "")
+    # Neighbouring texts are escaped as one, or a control string could be put together from them.
+    said = lambda p: F.coalesce(p["text"], F.lit(""))
+    plain = escape(F.array_join(F.transform("parts", said), ""))
+
+    def visit(done: Column, p: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), p["kind"], F.lit(":"), done["number"].cast("string"), F.lit("|>"))
+        held = F.coalesce(p["kind"].isin("image", "audio", "document"), F.lit(False))
+        return F.when(held, F.struct(
+            F.concat(done["written"], escape(done["open"]), placeholder).alias("written"), F.lit("").alias("open"),
+            (done["number"] + 1).alias("number"))).otherwise(F.struct(
+                done["written"].alias("written"), F.concat(done["open"], said(p)).alias("open"), done["number"].alias("number")))
+
+    start = F.struct(F.lit("").alias("written"), F.lit("").alias("open"), F.col("before").alias("number"))
+    mixed = F.aggregate("parts", start, visit, lambda done: F.concat(done["written"], escape(done["open"])))
     written_role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(FEED))
     piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
     no = F.lit(False)

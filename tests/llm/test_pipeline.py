@@ -2,6 +2,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cardrisk.llm.pieces import Vocabulary, decode_ids, read_model
@@ -34,3 +35,27 @@ def test_only_the_leaking_text_goes(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (None, None), (7, "clean too")}
+
+
+def test_columns_and_characters_survive(spark, tmp_path):
+    spark.createDataFrame([(1, "one two")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    shared = "é" * 60
+    rows = [(1, "aa" + shared, "x"), (2, f"\ufffd\x00b\x001 b{shared[1:]}\ufffd2\x002", "y")]
+    names = ["text_hash", "row_hash", "first_id", "document", "id", "tag", "kept"]
+    docs = spark.createDataFrame([(i, t, *[v] * len(names), 0) for i, t, v in rows],
+                                 f"doc_id long, text string, {' string, '.join(names)} string, n_chars long")
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_passages,
+                  corpus_pipeline.drop_benchmark_leaks):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert {(r.doc_id, *[r[n] for n in names]) for r in kept.collect()} == {(i, *[v] * len(names)) for i, _, v in rows}
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()}
+    assert cut[2] == "\ufffd\x00b\x001 b\ufffd2\x002"
+
+
+def test_broken_characters_go_alone(spark):
+    broken = b"\xef\xbf\xbd\x001\xa9a\xc3 \xef\xbf\xbd"
+    text = spark.createDataFrame([(broken,)], "b binary").select(
+        corpus_pipeline._whole_characters(F.col("b").cast("string"))).first()[0]
+    assert text == "\ufffd\x001a \ufffd"
