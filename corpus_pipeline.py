@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.llm.leaks import find_leaks
@@ -25,6 +25,11 @@ def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return docs.where(F.size(verdict(F.col("text"))["failed"]) == 0)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row whole as ``document``, so that its columns meet no others, beside its id and a hash of its text."""
+    return docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates.
 
@@ -33,8 +38,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """
     first = (near_duplicates(docs).where(F.col("id").eqNullSafe(F.col("component")) | F.col("id").isNull())
              .select(F.col("id").alias("first_id")).distinct())
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    return kept.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
+    kept = _keyed(docs).join(first, F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
+    return kept.dropDuplicates(["id", "text_hash"]).select("document.*")
+
+
+def _whole_characters(text: Column) -> Column:
+    """Text without the bytes of broken characters; replacement characters that it held itself stay."""
+    lead, broken = "\x00", "\ufffd"
+    hidden = F.replace(F.replace(text, F.lit(lead), F.lit(lead + "1")), F.lit(broken), F.lit(lead + "2"))
+    valid = F.replace(F.make_valid_utf8(hidden), F.lit(broken), F.lit(""))
+    return F.replace(F.replace(valid, F.lit(lead + "2"), F.lit(broken)), F.lit(lead + "1"), F.lit(lead))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +56,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     Where a cut falls inside a character, the rest of the character goes.
     """
     kept = F.col("kept").cast("string")
-    text = F.when(F.is_valid_utf8(kept), kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("�"), F.lit("")))
+    text = F.when(F.is_valid_utf8(kept), kept).otherwise(_whole_characters(kept))
     rest = [c for c in docs.columns if c not in ("text", "n_chars")]
     found = remove_repeats(docs).select(*[F.col("document")[c].alias(c) for c in rest], text.alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
@@ -54,14 +67,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Ids may be missing or repeat, so a hash of id and text tells documents apart.
     """
-    hashed = docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
-    leaks = find_leaks(hashed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_column="row_hash")
+    hashed = _keyed(docs).withColumn("row_hash", F.xxhash64("id", "text_hash"))
+    leaks = find_leaks(hashed.select("row_hash", "document.text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"),
+                       id_column="row_hash")
     leaking = leaks.select(F.col("id").alias("row_hash")).distinct()
-    return hashed.join(leaking, "row_hash", "left_anti").select(docs.columns)
+    return hashed.join(leaking, "row_hash", "left_anti").select("document.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """SentencePiece ids of each document's text."""
+    """SentencePiece ids of each document's text; a null or empty text has none."""
     model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return encode(docs.select("doc_id", "text"), model).drop("text")
 
