@@ -37,24 +37,32 @@ _NO_ID = -(1 << 63)
 
 # Bytes of text in a shard.
 _BLOCK = 1 << 23
-# Words handed to the tokenizer at once.
-_WORDS = 10_000
+# Words that the tokenizer takes as one text, and texts handed to it at once.
+_WORDS, _TEXTS = 100, 100
+# Words whose ids a worker keeps at most.
+_KEPT = 700_000
 
 _loaded: dict[str, tuple[Tokenizer, WordIds]] = {}
 
 
 def word_ids(tokenizer: Tokenizer) -> WordIds:
     """Token ids of words; no token of ``tokenizer`` may reach across white space."""
-    def encode(words: list[str]) -> tuple[list[int], list[int]]:
-        ids, sizes = [], []
-        for at in range(0, len(words), _WORDS):
-            for word in tokenizer.encode_batch_fast(words[at:at + _WORDS], add_special_tokens=False):
-                own = word.ids
-                ids += own
-                sizes.append(len(own))
-        return ids, sizes
-
-    return WordIds(encode)
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, begins, counts = [], [], []
+        texts = [" ".join(words[at:at + _WORDS]) for at in range(0, len(words), _WORDS)]
+        for at in range(0, len(texts), _TEXTS):
+            for text in tokenizer.encode_batch(texts[at:at + _TEXTS], add_special_tokens=False):
+                own = text.ids
+                ids.append(np.array(own, np.int32))
+                begins.append(np.fromiter((begin for begin, _ in text.offsets), np.int64, len(own)))
+                counts.append(len(own))
+        # A token belongs to the word in which its characters begin.
+        texts_at = np.cumsum([0] + [len(text) + 1 for text in texts])[:-1]
+        words_at = np.cumsum([0] + [len(word) + 1 for word in words])[:-1]
+        begin = np.concatenate(begins) + np.repeat(texts_at, counts)
+        return np.concatenate(ids), np.bincount(np.searchsorted(words_at, begin, side="right") - 1, minlength=len(words))
+
+    return WordIds(encode, _KEPT)
 
 
 def _tokenizer(definition: str) -> tuple[Tokenizer, WordIds]:

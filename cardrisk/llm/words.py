@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,7 +54,7 @@ class WordIds:
     those that the block at hand lacks are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[list[int], list[int]]], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[Sequence[int], Sequence[int]]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self.words = pa.array([], pa.string())
         self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
@@ -73,8 +73,8 @@ class WordIds:
             at[missing[order.to_numpy()]] = len(self.words) + np.arange(len(new))
             ids, sizes = self.encode(new.to_pylist())
             self.words = pa.concat_arrays([self.words, new])
-            self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
-            self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
+            self.ids = np.concatenate([self.ids, np.asarray(ids, np.int32)])
+            self.sizes = np.concatenate([self.sizes, np.asarray(sizes, np.int64)])
         ids, ends = self._gather(at[words.codes])
         return ids, np.concatenate([[0], ends])[words.bounds]
 
