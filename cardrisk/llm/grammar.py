@@ -15,6 +15,7 @@ import numpy as np
 
 # Pairs are counted by hash; a bucket's count bounds the count of its pairs.
 _BUCKETS = 1 << 20
+_FIRST, _SECOND, _SHIFT = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B), np.uint32(12)
 
 
 @dataclass
@@ -90,12 +91,12 @@ def compress(values: np.ndarray, base: int, rounds: int = 6, least: int = 32, mo
     for _ in range(rounds):
         if len(sequence) < 2 * least:
             break
-        pairs = sequence[:-1].astype(np.int64) << 32 | sequence[1:]
-        buckets = ((pairs * -7046029254386353131) >> 44) & (_BUCKETS - 1)
+        symbols = sequence.view(np.uint32)
+        buckets = ((symbols[:-1] * _FIRST ^ symbols[1:]) * _SECOND >> _SHIFT).astype(np.int64)
         counts = np.bincount(buckets, minlength=_BUCKETS)
         floor = max(least, int(np.partition(counts, -most)[-most]))
-        frequent = np.flatnonzero(counts[buckets] >= floor)
-        pairs, buckets = pairs[frequent], buckets[frequent]
+        frequent = np.flatnonzero((counts >= floor)[buckets])
+        pairs, buckets = sequence[frequent].astype(np.int64) << 32 | sequence[frequent + 1], buckets[frequent]
         # One pair stands for its bucket; others that fall into it wait for a later round.
         held = np.zeros(_BUCKETS, np.int64)
         held[buckets] = pairs

@@ -31,7 +31,8 @@ from cardrisk.llm.tables import small_batches
 from cardrisk.llm.words import WordIds, split_words, text_blocks
 
 MAGIC = b"TOKPAIR1"
-_SHARD = "range int, part int, n_tokens long, bytes binary"
+# ``before``: tokens in earlier shards of the same range.
+_SHARD = "range int, before long, n_tokens long, bytes binary"
 # Null ids come first, as Spark sorts them.
 _NO_ID = -(1 << 63)
 
@@ -105,7 +106,7 @@ def _shards(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) ->
     """One shard per block of texts; rows come ordered by range and id."""
     tokenizer, known = _tokenizer(definition)
     base = max(tokenizer.get_vocab_size(), end_id + 1)
-    part = 0
+    current, before = None, 0
     for batch in text_blocks(batches, "text", _BLOCK):
         ranges = longs(batch.column("range"))
         tokens, bounds = token_ids(batch.column("text"), known)
@@ -114,10 +115,12 @@ def _shards(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) ->
         for a, b in zip(cuts[:-1], cuts[1:]):
             own = np.insert(tokens[bounds[a]:bounds[b]], bounds[a + 1:b + 1] - bounds[a], end_id)
             packed = pack(ids[a:b], np.diff(bounds[a:b + 1]) + 1, own, base)
+            if ranges[a] != current:
+                current, before = int(ranges[a]), 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(ranges[a])], pa.int32()), pa.array([part], pa.int32()), pa.array([len(own)], pa.int64()),
-                 pa.array([packed], pa.binary())], names=["range", "part", "n_tokens", "bytes"])
-            part += 1
+                [pa.array([current], pa.int32()), pa.array([before], pa.int64()), pa.array([len(own)], pa.int64()),
+                 pa.array([packed], pa.binary())], names=["range", "before", "n_tokens", "bytes"])
+            before += len(own)
 
 
 def write_tokens(df: DataFrame, path: str, definition: str, end_id: int, id_column: str = "doc_id",
@@ -162,8 +165,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     little-endian 32-bit integers.
     """
     shards = spark.read.schema(_SHARD).parquet(path)
-    # One small row per shard.
-    order = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("range", "part", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("start"))
-    return shards.join(starts, ["range", "part"]).select("start", "bytes").mapInArrow(
+    # One small row for each range; the shards themselves stay where they are read.
+    order = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = shards.groupBy("range").agg(F.sum("n_tokens").alias("n")).select(
+        "range", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("first"))
+    return shards.join(F.broadcast(ranges), "range").select((F.col("first") + F.col("before")).alias("start"), "bytes").mapInArrow(
         _documents, "id long, start long, n_tokens long, tokens binary")
