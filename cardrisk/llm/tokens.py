@@ -37,11 +37,11 @@ _SHARD = "range int, before long, n_tokens long, bytes binary"
 _NO_ID = -(1 << 63)
 
 # Bytes of text in a shard.
-_BLOCK = 1 << 23
+_BLOCK = 1 << 22
 # Words that the tokenizer takes as one text, and texts handed to it at once.
 _WORDS, _TEXTS = 100, 100
 # Words whose ids a worker keeps at most.
-_KEPT = 700_000
+_KEPT = 500_000
 
 _loaded: dict[str, tuple[Tokenizer, WordIds]] = {}
 
