@@ -437,6 +437,14 @@ def merge_staged_into_facts(spark, data_dir):
     return load.merge_staged_into_facts(read_staged(spark, data_dir), scratch_path(spark, "facts"))
 
 
+def transaction_versions(spark, data_dir):
+    """Record the versions of all staged rows, and return each with its period."""
+    from cardrisk.plans import versions
+    root = scratch_path(spark, "versions")
+    versions.record_versions(read_staged(spark, data_dir), root)
+    return versions.transaction_versions(spark, root)
+
+
 def incremental_csv_load(spark, data_dir):
     from cardrisk.plans import ingest
     return ingest.incremental_csv_load(read_table(spark, data_dir, "card_txn_csv"),

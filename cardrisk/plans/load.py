@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardrisk.operators import star
-from cardrisk.plans import publish
-from cardrisk.plans.storage import append_log, read_if_exists
+from cardrisk.plans import appended, publish
+from cardrisk.plans.storage import read_if_exists
 from cardrisk.sources.files import read_staging_csv, staged_rows
 from cardrisk.sources.staging import FACT_COLUMNS, STAGED_SCHEMA, clean_merchant_name, fact_rows, newest_first
 
+
 def create_staging(spark: SparkSession, table: str, root: str, replace: bool = False) -> None:
     """Create the typed staging table ``db.name`` when absent.
 
@@ -109,57 +110,68 @@ FACT_VERSION_SCHEMA = T.StructType([
     T.StructField("is_fraud", T.ByteType()), T.StructField("arrived_at", T.TimestampType()),
     T.StructField("src_file", T.StringType()), T.StructField("row_id", T.IntegerType()),
 ])
-MERGE_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
-                                 T.StructField("rows", T.LongType())])
-FILES_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
-                                 T.StructField("src_file", T.StringType())])
+FILES_LOG_SCHEMA = T.StructType([T.StructField("folder", T.StringType()), T.StructField("src_file", T.StringType())])
 
 
-def _fact_versions(staged: DataFrame) -> DataFrame:
+def fact_versions(staged: DataFrame) -> DataFrame:
     return (staged.where(F.col("merchant").isNotNull())
             .withColumn("merchant_name", clean_merchant_name(F.col("merchant")))
             .select(*[f.name for f in FACT_VERSION_SCHEMA.fields]))
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    w = Window.partitionBy("trans_num").orderBy(*newest_first())
+    return rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
+
+
 def current_facts(spark: SparkSession, root: str, with_versions: bool = False) -> DataFrame | None:
-    """The latest committed fact snapshot under ``root`` (None before the first merge)."""
-    log = read_if_exists(spark, f"{root}/_log", MERGE_LOG_SCHEMA)
-    if log is None:
+    """The fact table under ``root`` (None before the first merge).
+
+    Changes since the last compaction replace rows of the base.  They are few,
+    so Spark can send them to the base's tasks instead of shuffling the base.
+    """
+    parts = appended.entries(spark, root)
+    if not parts:
         return None
-    version = log.agg(F.max("version")).first()[0]
-    df = spark.read.schema(FACT_VERSION_SCHEMA).parquet(f"{root}/v={version}")
+    df = appended.read(spark, root, parts[:1], FACT_VERSION_SCHEMA)
+    if len(parts) > 1:
+        changes = _newest(appended.read(spark, root, parts[1:], FACT_VERSION_SCHEMA))
+        df = df.join(changes.select("trans_num"), "trans_num", "left_anti").unionByName(changes)
     return df if with_versions else df.select(*FACT_COLUMNS)
 
 
-def merge_staged_into_facts(staged_batch: DataFrame, root: str) -> DataFrame:
-    """Upsert one batch of staged rows into the fact table at ``root``.
+def merge_staged_into_facts(staged_batch: DataFrame, root: str, compact_share: float = 0.2,
+                            compact_batches: int = 50) -> DataFrame:
+    """Upsert one batch of staged rows into the fact table at ``root``; return the table.
 
     The newest version of each ``trans_num`` wins (arrival, then file, then
-    line), so re-merging a batch, or merging batches in any grouping, gives
-    the same table.  Each merge writes a new snapshot and then records it
-    and its source files in the logs; an interrupted merge leaves only an
-    unrecorded folder that the next run ignores and replaces.
+    line), so merging batches again or in any grouping gives the same table.
+    Only rows newer than what the table holds are written, beside the old ones.
+    The table is compacted once its changes exceed ``compact_share`` of the base
+    or come from ``compact_batches`` merges.
     """
     spark = staged_batch.sparkSession
-    log = read_if_exists(spark, f"{root}/_log", MERGE_LOG_SCHEMA)
-    version = 0 if log is None else log.agg(F.max("version")).first()[0] + 1
-    incoming = _fact_versions(staged_batch)
-    previous = current_facts(spark, root, with_versions=True)
-    rows = incoming if previous is None else previous.unionByName(incoming)
-    w = Window.partitionBy("trans_num").orderBy(*newest_first())
-    merged = rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
-    merged.write.mode("overwrite").parquet(f"{root}/v={version}")
-    written = spark.read.schema(FACT_VERSION_SCHEMA).parquet(f"{root}/v={version}")
-    files = staged_batch.select("src_file").distinct().withColumn("version", F.lit(version).cast("long"))
-    files.select("version", "src_file").write.mode("append").parquet(f"{root}/_files")
-    append_log(spark, f"{root}/_log", [(version, written.count())], MERGE_LOG_SCHEMA)
-    return written.select(*FACT_COLUMNS)
+    incoming, current = _newest(fact_versions(staged_batch)), current_facts(spark, root, with_versions=True)
+    if current is not None:
+        version = F.struct(*VERSION_COLUMNS)
+        held = current.join(incoming.select("trans_num"), "trans_num", "left_semi").select("trans_num", version.alias("_held"))
+        incoming = incoming.join(held, "trans_num", "left").where(F.col("_held").isNull() | (version > F.col("_held"))).drop("_held")
+    folder = appended.new_folder()
+    files = staged_batch.select(F.lit(folder).alias("folder"), "src_file").distinct()
+    files.write.mode("append").parquet(f"{root}/_files")
+    appended.append(incoming.select(*FACT_VERSION_SCHEMA.names), root, base=current is None, folder=folder)
+    base, *changes = appended.entries(spark, root)
+    if sum(r["rows"] for r in changes) > compact_share * base["rows"] or len(changes) >= compact_batches:
+        compact_facts(spark, root)
+    return current_facts(spark, root)
+
+
+def compact_facts(spark: SparkSession, root: str) -> None:
+    """Write the fact table anew as one base; readers of the old folders are not disturbed."""
+    appended.append(current_facts(spark, root, with_versions=True).select(*FACT_VERSION_SCHEMA.names), root, base=True)
 
 
 def merged_files(spark: SparkSession, root: str) -> DataFrame | None:
-    """Which source files each recorded merge took in."""
-    log = read_if_exists(spark, f"{root}/_log", MERGE_LOG_SCHEMA)
+    """Which source files each recorded merge took in: (folder, src_file)."""
     files = read_if_exists(spark, f"{root}/_files", FILES_LOG_SCHEMA)
-    if log is None or files is None:
-        return None
-    return files.join(log.select("version"), "version")
+    return None if files is None else files.join(appended.recorded(spark, root), "folder", "left_semi")

@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from cardrisk.plans import ingest, load, publish
+from cardrisk.plans import appended, ingest, load, publish, versions
 from cardrisk.sources import csv as csv_source
 from cardrisk.sources import files
 from cardrisk.sources.staging import FACT_COLUMNS, LAYOUT_COLUMNS, STAGED_SCHEMA, fact_rows, read_staged, read_table
@@ -76,6 +76,45 @@ def test_merge_staged_into_facts_any_batching(spark, sf0001, tmp_path):
     assert again == expected
 
 
+def test_small_merges_leave_old_facts_alone(spark, sf0001, tmp_path):
+    staged = read_staged(spark, sf0001)
+    root = _fresh(tmp_path, "small-merges")
+    load.merge_staged_into_facts(staged, root)
+    base = appended.entries(spark, root)
+    some = [r[0] for r in staged.where("merchant IS NOT NULL").select("trans_num").distinct().orderBy("trans_num").limit(3).collect()]
+    resent = staged.where(F.col("trans_num").isin(some)).withColumn("arrived_at", F.lit(dt.datetime(2030, 1, 1))).withColumn(
+        "amt", F.lit(1).cast("decimal(10,2)"))
+    load.merge_staged_into_facts(resent, root)
+    load.merge_staged_into_facts(resent, root)   # nothing is newer now
+    parts = appended.entries(spark, root)
+    assert parts[0] == base[0] and [r["rows"] for r in parts[1:]] == [3, 0]
+    expected = _rows(fact_rows(staged.unionByName(resent)), FACT_COLUMNS)
+    assert _rows(load.current_facts(spark, root), FACT_COLUMNS) == expected
+    load.compact_facts(spark, root)
+    assert len(appended.entries(spark, root)) == 1
+    assert _rows(load.current_facts(spark, root), FACT_COLUMNS) == expected
+    files = {r[0] for r in staged.select("src_file").distinct().collect()}
+    assert {r["src_file"] for r in load.merged_files(spark, root).collect()} == files
+
+
+def test_versions_do_not_depend_on_batches(spark, sf0001, tmp_path):
+    staged = read_staged(spark, sf0001)
+    whole, parts = _fresh(tmp_path, "versions"), _fresh(tmp_path, "versions")
+    total = versions.record_versions(staged, whole)
+    times = sorted(r[0] for r in staged.select("arrived_at").distinct().collect())
+    cuts = [times[len(times) // 3], times[2 * len(times) // 3]]
+    batches = [staged.where(F.col("arrived_at") < cuts[0]),
+               staged.where((F.col("arrived_at") >= cuts[0]) & (F.col("arrived_at") < cuts[1])),
+               staged.where(F.col("arrived_at") >= cuts[1])]
+    assert sum(versions.record_versions(b, parts) for b in batches) == total
+    assert versions.record_versions(batches[1], parts) == versions.record_versions(staged, parts) == 0
+    key = lambda root: sorted(map(str, versions.transaction_versions(spark, root).collect()))
+    assert key(parts) == key(whole)
+    for instant in cuts:
+        known = fact_rows(staged.where(F.col("arrived_at") <= instant))
+        assert _rows(versions.facts_known_at(spark, parts, instant), FACT_COLUMNS) == _rows(known, FACT_COLUMNS)
+
+
 def _staged_row(trans_num, cc_num, merchant, category, first="Ann", row_id=1):
     # Made-up staged transaction for the test.
     return (row_id, dt.datetime(2020, 1, 1, 10, 0), cc_num, merchant, category, 10.5, first, "Lee", "F",
