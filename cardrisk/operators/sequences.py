@@ -23,14 +23,14 @@ from cardrisk.functions import fraud_loss, fraud_sum, half_up_ratio, rate_aggs,
 TS = "trans_date_trans_time"
 
 
-def with_neighbour(rows: DataFrame, values: list[str], direction: int) -> DataFrame:
+def with_neighbour(rows: DataFrame, values: list[str], direction: int, key: str = "cc_num") -> DataFrame:
     """Add ``_nb_<v>`` holding ``v`` of the previous (-1) or next (+1) row of the card.
 
-    Order within a card: time ascending with NULL first, then ``trans_num``.
+    ``key`` may name another column than the card's.  Order within a card: time ascending with NULL first, then ``trans_num``.
     """
     day = F.to_date(F.col(TS))
     rows = rows.withColumn("_day", day)
-    w = Window.partitionBy("cc_num", "_day").orderBy(F.col(TS).asc_nulls_first(), F.col("trans_num"))
+    w = Window.partitionBy(key, "_day").orderBy(F.col(TS).asc_nulls_first(), F.col("trans_num"))
     fn = F.lag if direction < 0 else F.lead
     rows = rows.withColumn("_edge", fn(F.lit(1)).over(w).isNull())
     for v in values:
@@ -38,11 +38,11 @@ def with_neighbour(rows: DataFrame, values: list[str], direction: int) -> DataFr
     # The row of each (card, day) that borders the neighbouring day.
     edge_row = F.struct(F.col(TS).alias("_t"), F.col("trans_num").alias("_k"), *[F.col(v) for v in values])
     edge = F.max(edge_row) if direction < 0 else F.min(edge_row)
-    days = rows.groupBy("cc_num", "_day").agg(edge.alias("_e"))
-    dw = Window.partitionBy("cc_num").orderBy(F.col("_day").asc_nulls_first())
+    days = rows.groupBy(key, "_day").agg(edge.alias("_e"))
+    dw = Window.partitionBy(key).orderBy(F.col("_day").asc_nulls_first())
     days = days.withColumn("_across", fn(F.col("_e")).over(dw)).select(
-        F.col("cc_num").alias("_c"), F.col("_day").alias("_d"), "_across")
-    joined = rows.join(days, (rows["cc_num"] == days["_c"]) & rows["_day"].eqNullSafe(days["_d"]), "left")
+        F.col(key).alias("_c"), F.col("_day").alias("_d"), "_across")
+    joined = rows.join(days, (rows[key] == days["_c"]) & rows["_day"].eqNullSafe(days["_d"]), "left")
     for v in values:
         joined = joined.withColumn(
             f"_nb_{v}", F.when(F.col("_edge"), F.col(f"_across.{v}")).otherwise(F.col(f"_in_{v}")))

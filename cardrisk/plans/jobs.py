@@ -408,6 +408,16 @@ def approx_key_cardinality(spark, data_dir):
     return layout.approx_key_cardinality(_facts(spark, data_dir))
 
 
+def impossible_travel(spark, data_dir):
+    return anomalies.impossible_travel(_facts(spark, data_dir))
+
+
+def fraud_campaigns(spark, data_dir):
+    """Frauds joined into campaigns, whose members are written beside the result."""
+    from cardrisk.plans import campaigns
+    return campaigns.fraud_campaigns(_facts(spark, data_dir), scratch_path(spark, "campaigns"))
+
+
 # Combined views ---------------------------------------------------------------
 
 def card_risk_features(spark, data_dir):
