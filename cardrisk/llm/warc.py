@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.llm.tables import written
-from cardrisk.llm.urls import host_of, path_of, sort_key
+from cardrisk.llm.urls import host_of, sort_key
 
 LINE = "\r\n"
 _CAPTURE = ("run string, id long, date string, url string, record_type string, refers_to long, "
@@ -208,13 +208,14 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def capture_history(captures: DataFrame, ranges: int | None = None) -> DataFrame:
     """Captures in the order of url key, time and id, over all partitions.
 
-    The key is the url's host with its labels reversed, then its path.  Urls
-    without a host come first.  The sorted runs are written below the shared
+    The key is the url's host with its labels reversed, then its path and query,
+    so that pages which differ in a parameter have histories of their own; a
+    fragment names no other page.  Urls without a host come first.  The sorted runs are written below the shared
     checkpoint folder, so archives are read once.
     """
     ranges = ranges or int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     url = F.col("url")
-    key = F.concat(sort_key(host_of(url)), F.lit(")"), path_of(url))
+    key = F.concat(sort_key(host_of(url)), F.lit(")"), F.coalesce(F.regexp_extract(url, "://[^/?#]*([^#]*)", 1), F.lit("")))
     index = captures.select(key.alias("key"), *[f.split()[0] for f in _HISTORY.split(", ")[1:]])
     # The numbers ascend within a task, and their upper bits name the task.
     runs = index.sortWithinPartitions("key", "date", "id").withColumn("at", F.monotonically_increasing_id())

@@ -3,6 +3,8 @@ import gzip
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from cardrisk.llm.queries import page_archives
 from cardrisk.llm.warc import LoserTree, capture_history, read_archives, write_archives
 from cardrisk.session import scratch_path
@@ -73,3 +75,17 @@ def test_pages_are_listed_in_order_of_url(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMA).repartition(5).write.parquet(str(tmp_path / "pages.parquet"))
     got = [r.page_id for r in page_archives(spark, str(tmp_path)).collect()]
     assert got == [i for i, *_ in sorted(rows, key=lambda r: (r[1], r[0]))]
+
+
+def test_every_page_has_its_own_history_in_order_of_time(spark):
+    path, rng = scratch_path(spark, "warc-test"), random.Random(3)
+    urls = ["http://h.org/a", "http://h.org/a?page=1", "http://H.org/a?page=1#top", "http://h.org/a?page=2", "http://h.org?page=2", "none"]
+    rows = [(i, urls[i % 6], str(i), f"2020-01-{rng.randint(1, 28):02d} 10:00:00") for i in range(120)]
+    write_archives(spark.createDataFrame(rows, SCHEMA).repartition(5), path, date=F.to_timestamp("date"), rows_per_file=20)
+    histories = {}
+    for r in capture_history(read_archives(spark, path), ranges=3).collect():
+        histories.setdefault(r.key, []).append((r.date, r.id))
+    assert list(histories) == sorted(histories) and len(histories) == 5
+    pages = [{1, 2}, {0}, {3}, {4}, {5}]
+    expected = [sorted((date.replace(" ", "T") + "Z", i) for i, _, _, date in rows if i % 6 in page) for page in pages]
+    assert sorted(histories.values()) == sorted(expected)
