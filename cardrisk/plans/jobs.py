@@ -412,6 +412,16 @@ def impossible_travel(spark, data_dir):
     return anomalies.impossible_travel(_facts(spark, data_dir))
 
 
+def alert_rule_backtest(spark, data_dir):
+    return anomalies.alert_rule_backtest(_facts(spark, data_dir))
+
+
+def card_block_simulation(spark, data_dir):
+    """What blocking a card for a day after three purchases within an hour would have refused."""
+    from cardrisk.plans import blocking
+    return blocking.card_block_simulation(_facts(spark, data_dir), scratch_path(spark, "blocks"))
+
+
 def fraud_campaigns(spark, data_dir):
     """Frauds joined into campaigns, whose members are written beside the result."""
     from cardrisk.plans import campaigns
