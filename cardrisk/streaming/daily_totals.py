@@ -28,7 +28,7 @@ def daily_sums(changes: DataFrame) -> DataFrame:
 
 def start_daily_totals(changes: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the table at ``root`` up to date with a change stream."""
-    return start_sums(changes, daily_sums, root, checkpoint, available_now)
+    return start_sums(changes, daily_sums, ["txn_date"], root, checkpoint, available_now)
 
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ def hourly_sums(changes: DataFrame) -> DataFrame:
 
 def start_hourly_counts(changes: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the counts at ``root`` up to date with a change stream."""
-    return start_sums(changes, hourly_sums, root, checkpoint, available_now)
+    return start_sums(changes, hourly_sums, ["cc_num", "txn_hour_bucket"], root, checkpoint, available_now)
 
 
 def velocity_alerts(spark: SparkSession, root: str, at_least: int = 3) -> DataFrame:

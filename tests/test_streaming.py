@@ -1,11 +1,14 @@
 """Streams over files that land in any order, stopped and started again, against the batch reports."""
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from cardrisk.operators import anomalies
 from cardrisk.session import scratch_path
 from cardrisk.sources import fact_rows, read_staged
-from cardrisk.streaming import daily_totals, facts, velocity, versions
+from cardrisk.streaming import daily_totals, facts, sums, velocity, versions
 
 
 def same(a, b):
@@ -31,3 +34,19 @@ def test_streams_equal_the_batch_results(spark, sf0001):
     days = current.where("trans_date_trans_time IS NOT NULL").withColumn("sign", F.lit(1))
     assert same(daily_totals.daily_totals(spark, f"{root}/days"), daily_totals.daily_sums(days))
     assert same(velocity.velocity_alerts(spark, f"{root}/hours"), anomalies.velocity_bursts(current, 3))
+
+
+def test_merged_sums_count_every_batch_once(spark, tmp_path):
+    root, schema = str(tmp_path / "sums"), daily_totals.TOTALS_SCHEMA
+    day = [dt.date(2020, 1, 1), None]
+    of = lambda n: spark.createDataFrame([(day[n % 2], n, 1, Decimal("0.50"))], schema)
+    totals = lambda: {r.txn_date: (r.total_txns, r.fraud_txns, r.fraud_loss) for r in daily_totals.daily_totals(spark, root).collect()}
+    for n in range(1, 6):
+        sums.write_sums(of(n), root, n)
+    sums.write_sums(of(5), root, 5)   # run again after a stop
+    expected = {day[0]: (6, 2, Decimal("1.00")), day[1]: (9, 3, Decimal("1.50"))}
+    assert totals() == expected
+    for last in (3, 4, 4):
+        sums.merge_sums(spark, root, schema, ["txn_date"], last)
+        assert totals() == expected
+    assert sums.read_sums(spark, root, schema).count() == 3
