@@ -1,9 +1,9 @@
 """Structured Streaming jobs over staged rows arriving as files.
 
-``versions`` resolves re-sent transactions with per-``trans_num`` state and
-writes a signed change log (+1 for a new winning version, -1 for the
-version it replaces) through the exactly-once file sink.  The other jobs
-read that log as a stream:
+``versions`` resolves re-sent transactions, comparing each micro-batch with the
+versions logged before, and writes a signed change log (+1 for a new winning
+version, -1 for the version it replaces) that names every batch once.  The
+other jobs read that log as a stream:
 
 * ``facts``        -- the up-to-date fact table (latest winning version)
 * ``daily_totals`` -- volume, fraud and loss per purchase date

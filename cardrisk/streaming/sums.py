@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk.plans.storage import append_log, read_if_exists
+from cardrisk.streaming.versions import logged_changes
 
 # A merged folder stands for its batch and all before it.
 _COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
@@ -26,9 +27,9 @@ _COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField(
 
 def start_sums(changes: DataFrame, sums: Callable[[DataFrame], DataFrame], keys: list[str], root: str, checkpoint: str,
                available_now: bool = True, merge_every: int = 100) -> StreamingQuery:
-    """Add ``sums`` of each micro-batch of ``changes``, one row per ``keys``, to the table at ``root``."""
+    """Add ``sums`` of the changes that a stream of log entries names, one row per ``keys``, to the table at ``root``."""
     def add(batch: DataFrame, batch_id: int) -> None:
-        added = sums(batch)
+        added = sums(logged_changes(batch))
         write_sums(added, root, batch_id)
         if (batch_id + 1) % merge_every == 0:
             # The batch at hand may still be run again, so it stays apart.

@@ -1,21 +1,26 @@
-"""Per-transaction version resolution as a stateful streaming operator."""
+"""Version resolution of streamed rows: what each micro-batch changes in the newest version per transaction.
+
+A micro-batch is reduced to its newest row per ``trans_num`` and compared with
+the versions logged before.  Only transaction numbers are shuffled to find the
+few that were sent before, so a batch costs little more than its own rows.
+
+Changes go to a folder of their own, which a log names once they are complete.
+A batch that is run again after a stop is skipped if the log has it, so readers
+of the log see every change once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cardrisk.sources.staging import STAGED_SCHEMA, clean_merchant_name
+from cardrisk.plans.storage import append_log, read_if_exists
+from cardrisk.sources.staging import STAGED_SCHEMA, clean_merchant_name, latest_versions
 
-# Version order and payload of a transaction.  The payload passes through the
-# Python state function as text: pandas would turn nullable 19-digit card
-# numbers into floats and cannot keep NULL times in state.
 ORDER_FIELDS = [("arrived_at", T.TimestampType()), ("src_file", T.StringType()),
                 ("row_id", T.IntegerType())]
 PAYLOAD_FIELDS = [
@@ -24,23 +29,16 @@ PAYLOAD_FIELDS = [
     ("amt", T.DecimalType(10, 2)), ("merch_lat", T.DecimalType(9, 6)),
     ("merch_long", T.DecimalType(9, 6)), ("is_fraud", T.ByteType()),
 ]
-VERSION_FIELDS = ORDER_FIELDS + PAYLOAD_FIELDS
-VERSION_NAMES = [n for n, _ in VERSION_FIELDS]
-_TEXT_FIELDS = ORDER_FIELDS + [(n, T.StringType()) for n, _ in PAYLOAD_FIELDS]
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in _TEXT_FIELDS])
-_TEXT_CHANGE_SCHEMA = T.StructType([T.StructField("trans_num", T.StringType()),
-                                    T.StructField("sign", T.IntegerType())]
-                                   + [T.StructField(n, t) for n, t in _TEXT_FIELDS])
 CHANGE_SCHEMA = T.StructType([T.StructField("trans_num", T.StringType()),
                               T.StructField("sign", T.IntegerType())]
-                             + [T.StructField(n, t) for n, t in VERSION_FIELDS])
+                             + [T.StructField(n, t) for n, t in ORDER_FIELDS + PAYLOAD_FIELDS])
+_BATCHES = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("folder", T.StringType())])
 
 
-def staged_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def staged_stream(spark: SparkSession, source: str, files_per_batch: int = 1000) -> DataFrame:
     """Staged rows as a stream from a folder (or glob) of landed parquet files.
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.
+    Files are taken oldest first, at most ``files_per_batch`` per micro-batch.
     """
     return (spark.readStream.schema(STAGED_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -48,59 +46,58 @@ def staged_stream(spark: SparkSession, source: str, files_per_batch: int = 1) ->
             .parquet(source))
 
 
-def _version_key(row) -> tuple:
-    return (row["arrived_at"], row["src_file"], row["row_id"])
-
-
-def _resolve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one transaction; emit -old / +new when it changes."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(["arrived_at", "src_file", "row_id"]).iloc[-1]
-    current = dict(zip(VERSION_NAMES, state.get)) if state.exists else None
-    best = {n: (None if pd.isna(best[n]) else best[n]) for n in VERSION_NAMES}
-    best["arrived_at"] = pd.Timestamp(best["arrived_at"]).to_pydatetime()
-    if current is not None and _version_key(current) >= _version_key(best):
-        return
-    out = []
-    if current is not None:
-        out.append({"trans_num": key[0], "sign": -1, **current})
-    out.append({"trans_num": key[0], "sign": 1, **{n: best[n] for n in VERSION_NAMES}})
-    state.update(tuple(best[n] for n in VERSION_NAMES))
-    yield pd.DataFrame(out, columns=[f.name for f in _TEXT_CHANGE_SCHEMA.fields])
+def version_changes(staged: DataFrame, logged: DataFrame | None) -> DataFrame:
+    """Signed changes of the newest version per ``trans_num`` that a batch of staged rows brings.
 
-
-def version_changes(staged: DataFrame) -> DataFrame:
-    """Signed changes of the winning version per ``trans_num`` (streaming).
-
-    Files may land in any order and a version may come at any time, so the
-    state keeps every transaction's winner.  `start_version_log` holds it on
-    disk, not in memory.
+    ``logged`` holds the changes of earlier batches.  A newer version adds a
+    row of sign 1, and one of sign -1 for the version it replaces.
     """
-    rows = (staged.where(F.col("merchant").isNotNull())
-            .withColumn("merchant_name", clean_merchant_name(F.col("merchant")))
-            .select("trans_num", *[n for n, _ in ORDER_FIELDS],
-                    *[F.col(n).cast("string").alias(n) for n, _ in PAYLOAD_FIELDS]))
-    changes = rows.groupBy("trans_num").applyInPandasWithState(
-        _resolve, _TEXT_CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return changes.select("trans_num", "sign", *[n for n, _ in ORDER_FIELDS],
-                          *[F.col(n).cast(t).alias(n) for n, t in PAYLOAD_FIELDS])
+    sent = (latest_versions(staged).withColumn("merchant_name", clean_merchant_name(F.col("merchant")))
+            .withColumn("sign", F.lit(1)).select(CHANGE_SCHEMA.names))
+    if logged is None:
+        return sent
+    won = logged.where(F.col("sign") == 1)
+    again = won.select("trans_num").join(
+        staged.where(F.col("merchant").isNotNull()).select("trans_num"), "trans_num", "left_semi").distinct()
+    version = F.struct(*[n for n, _ in ORDER_FIELDS])
+    newest = Window.partitionBy("trans_num").orderBy(version.desc())
+    held = (won.join(again, "trans_num", "left_semi").withColumn("_v", F.row_number().over(newest))
+            .where(F.col("_v") == 1).withColumn("sign", F.lit(-1)).select(CHANGE_SCHEMA.names))
+    # A version sent again changes nothing: the held one comes first among equals.
+    first = F.first("sign").over(Window.partitionBy("trans_num").orderBy(version.desc(), "sign"))
+    return sent.unionByName(held).withColumn("_first", first).where(F.col("_first") == 1).select(CHANGE_SCHEMA.names)
 
 
 def start_version_log(staged: DataFrame, log_path: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Write the change log with the file sink (exactly-once via its commit log)."""
-    staged.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
-    writer = (version_changes(staged).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Keep the change log at ``log_path`` up to date with a stream of staged rows."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = read_if_exists(spark, f"{log_path}/batches", _BATCHES)
+        if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        folder = f"{log_path}/changes/{uuid.uuid4().hex}"
+        logged = None if done is None else read_change_log(spark, log_path)
+        version_changes(batch, logged).write.parquet(folder)
+        append_log(spark, f"{log_path}/batches", [(batch_id, folder)], _BATCHES)
+
+    writer = staged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(log_path)
+    return writer.start()
+
+
+def logged_changes(batches: DataFrame) -> DataFrame:
+    """The changes of some entries of the log."""
+    folders = [r["folder"] for r in batches.select("folder").collect()]   # one row for each micro-batch
+    reader = batches.sparkSession.read.schema(CHANGE_SCHEMA)
+    return reader.parquet(*folders) if folders else batches.sparkSession.createDataFrame([], CHANGE_SCHEMA)
 
 
 def read_change_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The committed change log as a batch DataFrame."""
-    return spark.read.schema(CHANGE_SCHEMA).parquet(log_path)
+    """All logged changes as a batch DataFrame."""
+    return logged_changes(spark.read.schema(_BATCHES).parquet(f"{log_path}/batches"))
 
 
 def change_log_stream(spark: SparkSession, log_path: str) -> DataFrame:
-    """The change log as a stream (only files committed by the sink are read)."""
-    return spark.readStream.schema(CHANGE_SCHEMA).parquet(log_path)
+    """The log's entries as a stream; `logged_changes` reads what they name."""
+    return spark.readStream.schema(_BATCHES).parquet(f"{log_path}/batches")

@@ -50,3 +50,16 @@ def test_merged_sums_count_every_batch_once(spark, tmp_path):
         sums.merge_sums(spark, root, schema, ["txn_date"], last)
         assert totals() == expected
     assert sums.read_sums(spark, root, schema).count() == 3
+
+
+def test_a_batch_changes_only_what_it_has_newer_versions_of(spark, sf0001):
+    # Made up: the first transactions sent again, unchanged, older and with another amount.
+    first = fact_rows(read_staged(spark, sf0001)).orderBy("trans_num").limit(3).drop("merchant_name").localCheckpoint()
+    ids = [r.trans_num for r in first.orderBy("trans_num").collect()]
+    logged = versions.version_changes(first, None)
+    at = F.col("arrived_at") + F.when(F.col("trans_num") == ids[1], F.expr("INTERVAL '-1' DAY")).when(
+        F.col("trans_num") == ids[2], F.expr("INTERVAL '1' DAY")).otherwise(F.expr("INTERVAL '0' DAY"))
+    again = first.withColumn("arrived_at", at).withColumn("amt", (F.col("amt") + 1).cast("decimal(10,2)"))
+    changes = versions.version_changes(again, logged)
+    held = first.where(F.col("trans_num") == ids[2]).first().amt
+    assert sorted((r.trans_num, r.sign, r.amt) for r in changes.collect()) == [(ids[2], -1, held), (ids[2], 1, held + 1)]
