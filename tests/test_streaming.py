@@ -63,3 +63,11 @@ def test_a_batch_changes_only_what_it_has_newer_versions_of(spark, sf0001):
     changes = versions.version_changes(again, logged)
     held = first.where(F.col("trans_num") == ids[2]).first().amt
     assert sorted((r.trans_num, r.sign, r.amt) for r in changes.collect()) == [(ids[2], -1, held), (ids[2], 1, held + 1)]
+
+
+def test_a_backlog_of_files_is_one_batch(spark, sf0001):
+    staged, root = read_staged(spark, sf0001), scratch_path(spark, "stream-test")
+    staged.repartition(5).write.parquet(f"{root}/landed")
+    versions.start_version_log(versions.staged_stream(spark, f"{root}/landed"), f"{root}/log", f"{root}/progress").awaitTermination()
+    assert spark.read.parquet(f"{root}/log/batches").count() == 1
+    assert same(facts.current_facts(spark, f"{root}/log"), fact_rows(staged))
