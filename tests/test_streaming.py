@@ -71,3 +71,18 @@ def test_a_backlog_of_files_is_one_batch(spark, sf0001):
     versions.start_version_log(versions.staged_stream(spark, f"{root}/landed"), f"{root}/log", f"{root}/progress").awaitTermination()
     assert spark.read.parquet(f"{root}/log/batches").count() == 1
     assert same(facts.current_facts(spark, f"{root}/log"), fact_rows(staged))
+
+
+def test_an_alert_ends_when_a_newer_version_leaves_its_hour(spark, sf0001):
+    # Made up: three purchases of one card in an hour, one of which is corrected to the next day.
+    row, root = read_staged(spark, sf0001).where("merchant IS NOT NULL AND cc_num IS NOT NULL AND trans_date_trans_time IS NOT NULL").limit(1), scratch_path(spark, "stream-test")
+    three = row.drop("trans_num").join(spark.range(3).select(F.col("id").cast("string").alias("trans_num"))).select(row.columns).localCheckpoint()
+    moved = three.where("trans_num = '0'").withColumn("arrived_at", F.expr("arrived_at + INTERVAL '1' DAY")).withColumn(
+        "trans_date_trans_time", F.expr("trans_date_trans_time + INTERVAL '1' DAY"))
+    found = []
+    for rows in (three, moved):
+        rows.write.mode("append").parquet(f"{root}/landed")
+        versions.start_version_log(versions.staged_stream(spark, f"{root}/landed"), f"{root}/log", f"{root}/progress/log").awaitTermination()
+        velocity.start_hourly_counts(versions.change_log_stream(spark, f"{root}/log"), f"{root}/hours", f"{root}/progress/hours").awaitTermination()
+        found.append([r.txns_in_hour for r in velocity.velocity_alerts(spark, f"{root}/hours").collect()])
+    assert found == [[3], []]
