@@ -125,3 +125,10 @@ def test_lookups_share_one_layout_and_prune_it(spark, sf001, monkeypatch):
     assert len(written) == 1
     assert _scanned(period) < total / 100
     assert _scanned(history) < total / 2   # small files: each month's one page is read whole
+
+
+def test_result_sets_share_files(spark, sf001, tmp_path):
+    out_root, requests = tmp_path / "reports", read_report_requests(spark, sf001)
+    report_batch.report_request_batch(fact_rows(read_staged(spark, sf001)), requests, str(out_root))
+    written = spark.read.parquet(f"{out_root}/category_report")
+    assert len(written.inputFiles()) <= 8 < written.select("request_id").distinct().count()
