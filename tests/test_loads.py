@@ -222,3 +222,9 @@ def test_write_clustered_keeps_every_row(spark, sf0001, tmp_path, by):
     card = facts.agg(F.max("cc_num")).first()[0]
     assert _rows(out.where(F.col("cc_num") == card), FACT_COLUMNS) == \
         _rows(facts.where(F.col("cc_num") == card), FACT_COLUMNS)
+
+
+def test_loaded_files_share_folders(spark, sf0001, tmp_path):
+    lines, root = read_table(spark, sf0001, "card_txn_csv"), _fresh(tmp_path, "csv-folders")
+    loaded = ingest.incremental_csv_load(lines, root).count()
+    assert len(ingest.staged_from_csv(spark, root).inputFiles()) <= 8 < loaded
