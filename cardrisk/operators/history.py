@@ -36,9 +36,13 @@ def point_in_time_features(facts: DataFrame) -> DataFrame:
     """
     rows = _dated(facts).select("trans_num", "cc_num", TS, "amt", "merchant", _micros(F.col(TS)).alias("_at"))
     rows = rows.withColumn("_day", F.floor(F.col("_at") / _DAY))
+    first = rows.groupBy("cc_num", "merchant").agg(F.min(TS).alias("_first"))
+    judged = rows.join(first, ["cc_num", "merchant"]).withColumn("new_merchant", F.col(TS) == F.col("_first"))
     copy = lambda days, moved: F.struct(F.lit(days).alias("ago"), (F.col("_day") + days).alias("day"),
                                         (F.col("_at") + moved * _DAY).alias("at"))
-    spread = rows.select("*", F.inline(F.array(copy(0, 0), copy(1, 0), copy(30, 30))))
+    spread = judged.select("*", F.inline(F.array(copy(0, 0), copy(1, 0), copy(30, 30))))
+    # Copies only count, so they are shuffled without the purchase's identity.
+    spread = spread.withColumns({c: F.when(F.col("ago") == 0, F.col(c)) for c in ("trans_num", TS)})
     by_day = Window.partitionBy("cc_num", "day").orderBy("at")
     before, since = by_day.rangeBetween(Window.unboundedPreceding, -1), lambda span: by_day.rangeBetween(-span, -1)
     today, recent = F.col("ago") == 0, F.col("ago") <= 1
@@ -47,7 +51,7 @@ def point_in_time_features(facts: DataFrame) -> DataFrame:
     tail = by_day.rangeBetween(0, Window.unboundedFollowing)
     last_month = F.when(F.col("ago") == 30, F.col("amt"))
     spread = spread.select(
-        "trans_num", "cc_num", TS, "merchant", "ago", "day",
+        "trans_num", "cc_num", TS, "new_merchant", "ago", "day",
         F.count(counted(today)).over(before).alias("_n"), F.count(counted(recent)).over(since(_HOUR)).alias("_1h"),
         F.count(counted(recent)).over(since(_DAY)).alias("_24h"),
         F.sum(F.when(today, F.col("amt"))).over(before).alias("_amt"),
@@ -61,16 +65,15 @@ def point_in_time_features(facts: DataFrame) -> DataFrame:
     earlier, month = life.rangeBetween(Window.unboundedPreceding, -1), life.rangeBetween(-29, -1)
     days = days.select("cc_num", "day", F.sum("n").over(earlier).alias("_days_n"), F.sum("amt").over(month).alias("_days_amt"),
                        F.sum("amts").over(month).alias("_days_amts"), F.max("last").over(earlier).alias("_days_last"))
-    first = rows.groupBy("cc_num", "merchant").agg(F.min(TS).alias("_first"))
 
     total = lambda *names: sum((F.coalesce(F.col(n), F.lit(0)) for n in names), F.lit(0))
     amounts = total("_amts", "_tail_amts", "_days_amts")
-    return (spread.where(today).join(days, ["cc_num", "day"]).join(first, ["cc_num", "merchant"]).select(
+    return (spread.where(today).join(days, ["cc_num", "day"]).select(
         "trans_num", "cc_num", TS, total("_n", "_days_n").cast("long").alias("prior_txns"),
         F.col("_1h").alias("prior_txns_1h"), F.col("_24h").alias("prior_txns_24h"),
         F.when(amounts > 0, total("_amt", "_tail_amt", "_days_amt").cast("double") / amounts).alias("prior_avg_amt_30d"),
         F.timestamp_diff("MINUTE", F.coalesce("_last", "_days_last"), F.col(TS)).alias("mins_since_last"),
-        (F.col(TS) == F.col("_first")).alias("new_merchant")))
+        "new_merchant"))
 
 
 def fraud_episodes(facts: DataFrame, gap_hours: int = 24) -> DataFrame:

@@ -110,3 +110,10 @@ def test_far_rows_are_written(spark, tmp_path):
     assert (r.txns, r.located_txns, r.far_txns, r.max_distance_km) == (4, 3, 1, 555.97)
     far = spark.read.parquet(str(tmp_path / "far")).collect()
     assert [(x.trans_num, x.merchant_name, round(x.distance_km, 2)) for x in far] == [("t3", "M", 555.97)]
+
+
+def test_copies_of_purchases_are_moved_without_merchants(spark):
+    facts = frame(spark, made_up(random.Random(1), 9))
+    plan = history.point_in_time_features(facts)._jdf.queryExecution().executedPlan().toString().splitlines()
+    moved = [below for at, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(cc_num" in at and " day#" in at and "ago#" in below]
+    assert moved and not any("merchant#" in line for line in moved)
