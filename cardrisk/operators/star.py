@@ -176,16 +176,22 @@ STAGED_ALL_COLUMNS = LAYOUT_COLUMNS + ["src_file", "arrived_at"]
 
 
 def collapse_repeats(staged: DataFrame) -> DataFrame:
-    """Staged rows with exact repeats (all 25 columns, NULL equal to NULL) collapsed."""
-    return staged.groupBy(*STAGED_ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Staged rows with exact repeats (all 25 columns, NULL equal to NULL) collapsed.
+
+    ``copies`` counts a row's repeats, ``versions`` and ``staged_rows`` the different
+    rows and all rows of its transaction, and ``version_no`` numbers the different
+    ones in no fixed order.  Rows are shuffled once, by transaction.
+    """
+    same = Window.partitionBy("trans_num")
+    return (staged.repartition("trans_num").groupBy(*STAGED_ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+            .withColumns({"versions": F.count(F.lit(1)).over(same), "staged_rows": F.sum("copies").over(same),
+                          "version_no": F.row_number().over(same.orderBy("trans_num"))}))
 
 
 def staged_versions(distinct_rows: DataFrame) -> DataFrame:
     """Per transaction id of `collapse_repeats`: staged rows, distinct rows, and whether they conflict."""
-    return (distinct_rows.groupBy("trans_num").agg(
-        F.sum("copies").cast("long").alias("staged_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"))
-        .withColumn("conflict", F.col("distinct_rows") > 1))
+    return distinct_rows.where("version_no = 1").select(
+        "trans_num", "staged_rows", F.col("versions").alias("distinct_rows"), (F.col("versions") > 1).alias("conflict"))
 
 
 def split_staged(staged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from cardrisk.operators import star
 from cardrisk.plans import cleaning
 from cardrisk.session import scratch_path
 from cardrisk.sources import read_staged
@@ -32,3 +33,9 @@ def test_repeats_go_and_conflicts_are_set_aside(spark, sf0001):
     assert kept.count() == staged.distinct().count() < staged.count()
     total = versions.agg(F.sum("staged_rows"), F.sum(F.when(F.col("conflict"), F.col("distinct_rows")))).first()
     assert total[0] == staged.count() and total[1] == aside.count() > 1
+
+
+def test_repeats_and_conflicts_need_one_shuffle(spark, sf0001):
+    rows = star.collapse_repeats(read_staged(spark, sf0001))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows.where("versions > 1").count() == rows.groupBy("trans_num").count().where("count > 1").agg(F.sum("count")).first()[0]
