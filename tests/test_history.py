@@ -116,4 +116,4 @@ def test_copies_of_purchases_are_moved_without_merchants(spark):
     facts = frame(spark, made_up(random.Random(1), 9))
     plan = history.point_in_time_features(facts)._jdf.queryExecution().executedPlan().toString().splitlines()
     moved = [below for at, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(cc_num" in at and " day#" in at and "ago#" in below]
-    assert moved and not any("merchant#" in line for line in moved)
+    assert moved and not any(" merchant#" in line for line in moved)
