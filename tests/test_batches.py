@@ -128,7 +128,10 @@ def test_lookups_share_one_layout_and_prune_it(spark, sf001, monkeypatch):
 
 
 def test_result_sets_share_files(spark, sf001, tmp_path):
+    # Made up: every request is asked ten times.
     out_root, requests = tmp_path / "reports", read_report_requests(spark, sf001)
+    times = spark.range(10).withColumnRenamed("id", "_again")
+    requests = requests.crossJoin(times).withColumn("request_id", F.col("request_id") * 10 + F.col("_again")).drop("_again")
     report_batch.report_request_batch(fact_rows(read_staged(spark, sf001)), requests, str(out_root))
     written = spark.read.parquet(f"{out_root}/category_report")
     assert len(written.inputFiles()) <= 8 < written.select("request_id").distinct().count()
