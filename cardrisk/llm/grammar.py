@@ -91,28 +91,34 @@ def compress(values: np.ndarray, base: int, rounds: int = 6, least: int = 32, mo
     for _ in range(rounds):
         if len(sequence) < 2 * least:
             break
-        symbols = sequence.view(np.uint32)
-        buckets = ((symbols[:-1] * _FIRST ^ symbols[1:]) * _SECOND >> _SHIFT).astype(np.int64)
+        buckets = _buckets(sequence)
         counts = np.bincount(buckets, minlength=_BUCKETS)
-        floor = max(least, int(np.partition(counts, -most)[-most]))
+        # Few buckets are full enough, so only their counts are ordered.
+        full = counts[counts >= least]
+        floor = int(np.partition(full, -most)[-most]) if len(full) > most else least
         frequent = np.flatnonzero((counts >= floor)[buckets])
-        pairs, buckets = sequence[frequent].astype(np.int64) << 32 | sequence[frequent + 1], buckets[frequent]
+        pairs, buckets = sequence[frequent].astype(np.int64), buckets[frequent]
+        pairs <<= 32
+        pairs |= sequence[frequent + 1]
         # One pair stands for its bucket; others that fall into it wait for a later round.
         held = np.zeros(_BUCKETS, np.int64)
         held[buckets] = pairs
         own = held[buckets] == pairs
-        at, own = frequent[own], buckets[own]
+        at, own = frequent.compress(own), buckets.compress(own)
+        del counts, frequent, pairs, buckets
         total = np.bincount(own, minlength=_BUCKETS)
         chosen = np.flatnonzero(total >= least)
         if not len(chosen):
             break
         # Rank of each bucket's pair, the most frequent first; the others have none.
         order = chosen[np.argsort(-total[chosen], kind="stable")]
-        rank = np.full(_BUCKETS, -1, np.int64)
+        rank = np.full(_BUCKETS, -1, np.int32)
         rank[order] = np.arange(len(order))
-        at, own = at[rank[own] >= 0], rank[own[rank[own] >= 0]]
+        own = rank[own]
+        at, own = at.compress(own >= 0), own.compress(own >= 0)
         at, own = _apart(at, own, len(sequence))
-        used, new = np.unique(own, return_inverse=True)
+        used = np.bincount(own, minlength=len(order)) > 0
+        new = (np.cumsum(used) - 1)[own]
         rules = held[order[used]]
         a, b = (rules >> 32).astype(np.int32), (rules & 0xFFFFFFFF).astype(np.int32)
         length = lambda x: np.where(x < base, 1, sizes[np.maximum(x - base, 0)] if len(sizes) else 1)
@@ -122,11 +128,21 @@ def compress(values: np.ndarray, base: int, rounds: int = 6, least: int = 32, mo
         sequence[at] = top + new
         keep = np.ones(len(sequence), bool)
         keep[at + 1] = False
-        sequence = sequence[keep]
+        sequence = sequence.compress(keep)
         top += len(rules)
     return Grammar(base, np.concatenate(left), np.concatenate(right), sizes, sequence)
 
 
+def _buckets(sequence: np.ndarray) -> np.ndarray:
+    """Bucket of each pair of neighbours."""
+    symbols = sequence.view(np.uint32)
+    out = symbols[:-1] * _FIRST
+    out ^= symbols[1:]
+    out *= _SECOND
+    out >>= _SHIFT
+    return out.astype(np.int64)
+
+
 def _apart(at: np.ndarray, rank: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Of pairs that overlap, keep those ranked better than both neighbours, and every second of equal ones."""
     ranks = np.full(size + 1, np.iinfo(np.int32).max, np.int32)
@@ -135,7 +151,7 @@ def _apart(at: np.ndarray, rank: np.ndarray, size: int) -> tuple[np.ndarray, np.
     before[at == 0] = np.iinfo(np.int32).max
     # In a run of one repeated symbol every pair is the same; take those at even steps from its start.
     same = before == rank
-    step = np.arange(len(at))
+    step = np.arange(len(at), dtype=np.int32)
     run = step - np.maximum.accumulate(np.where(same, 0, step))
     keep = (rank <= before) & (rank <= after) & (run % 2 == 0)
-    return at[keep], rank[keep]
+    return at.compress(keep), rank.compress(keep)

@@ -17,7 +17,9 @@ A task tokenises each distinct word once, as long as it meets it again in time.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,7 @@ _BLOCK = 1 << 22
 # Words that the tokenizer takes as one text, and texts handed to it at once.
 _WORDS, _TEXTS = 100, 100
 # Words whose ids a worker keeps at most.
-_KEPT = 500_000
+_KEPT = 1_000_000
 
 _loaded: dict[str, tuple[Tokenizer, WordIds]] = {}
 
@@ -55,7 +57,7 @@ def word_ids(tokenizer: Tokenizer) -> WordIds:
             for text in tokenizer.encode_batch(texts[at:at + _TEXTS], add_special_tokens=False):
                 own = text.ids
                 ids.append(np.array(own, np.int32))
-                begins.append(np.fromiter((begin for begin, _ in text.offsets), np.int64, len(own)))
+                begins.append(np.fromiter(chain.from_iterable(text.offsets), np.int32, 2 * len(own))[::2])
                 counts.append(len(own))
         # A token belongs to the word in which its characters begin.
         texts_at = np.cumsum([0] + [len(text) + 1 for text in texts])[:-1]
@@ -70,6 +72,8 @@ def _tokenizer(definition: str) -> tuple[Tokenizer, WordIds]:
     """One per worker process, with the words that it has met."""
     if definition not in _loaded:
         _loaded.clear()
+        # A task has one core; each thread of the library would hold memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
         _loaded[definition] = tokenizer, word_ids(tokenizer)
     return _loaded[definition]
@@ -121,6 +125,9 @@ def _shards(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) ->
                 [pa.array([current], pa.int32()), pa.array([before], pa.int64()), pa.array([len(own)], pa.int64()),
                  pa.array([packed], pa.binary())], names=["range", "before", "n_tokens", "bytes"])
             before += len(own)
+        # Workers outlive their tasks, so memory that is no longer used goes back after each block.
+        del tokens, bounds, own, packed
+        pa.default_memory_pool().release_unused()
 
 
 def write_tokens(df: DataFrame, path: str, definition: str, end_id: int, id_column: str = "doc_id",
@@ -156,6 +163,8 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, mask=ids == _NO_ID), pa.array(start + ends - sizes), pa.array(sizes),
                  values.cast(pa.binary())], names=["id", "start", "n_tokens", "tokens"])
+            del tokens, values
+            pa.default_memory_pool().release_unused()
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -82,7 +82,9 @@ class WordIds:
         """Ids of the words at some places, and where each word's end."""
         begins, sizes = (np.cumsum(self.sizes) - self.sizes)[places], self.sizes[places]
         ends = np.cumsum(sizes)
-        return self.ids[np.repeat(begins - (ends - sizes), sizes) + np.arange(sizes.sum())], ends
+        at = np.repeat(begins - (ends - sizes), sizes)
+        at += np.arange(len(at))
+        return self.ids[at], ends
 
     def _keep(self, places: np.ndarray) -> None:
         self.ids, _ = self._gather(places)

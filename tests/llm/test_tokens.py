@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,16 @@ def test_grammar_gives_the_sequence_back(values):
         assert len(g.sequence) < len(values)
 
 
+def test_compression_needs_little_memory():
+    values = (np.random.default_rng(3).zipf(1.3, 2_000_000) % 900).astype(np.int32)
+    tracemalloc.start()
+    try:
+        compress(values, 1000)
+        assert tracemalloc.get_traced_memory()[1] < 60 * len(values)
+    finally:
+        tracemalloc.stop()
+
+
 def made_up_texts():
     rng = random.Random(1)
     texts = ["", " ", "It's <|endoftext|> a<|startoftext|>b", "nb\xa0sp em \x1cfs", "É ́x İ Σς ſ", "日本 3,5% don't!!", "\x00 \x85"]
