@@ -66,9 +66,12 @@ def _run_step(spark: SparkSession, step: str, data_dir: str, root: str, path: st
                                                     path, f"{path}-rejected")
     if step == "write_clustered_layout":
         return layout.write_clustered_layout(spark.read.parquet(done["apply_label_corrections"]), path)
-    # The views need holder profiles, which the fact table does not carry: they
-    # use the latest versions with the corrected labels.
-    getattr(reports, step)(corrections.corrected_rows(fact_rows(rows), fixes)).write.parquet(path)
+    if step == "daily_summary":
+        facts = spark.read.parquet(done["apply_label_corrections"])
+    else:
+        # Holder profiles are not in the fact table: take the latest versions with the corrected labels.
+        facts = corrections.corrected_rows(fact_rows(rows), fixes)
+    getattr(reports, step)(facts).write.parquet(path)
     view = spark.read.parquet(path)
     view.createOrReplaceTempView(step)
     return view

@@ -135,3 +135,18 @@ def test_result_sets_share_files(spark, sf001, tmp_path):
     report_batch.report_request_batch(fact_rows(read_staged(spark, sf001)), requests, str(out_root))
     written = spark.read.parquet(f"{out_root}/category_report")
     assert len(written.inputFiles()) <= 8 < written.select("request_id").distinct().count()
+
+
+def test_daily_view_reads_the_corrected_facts(spark, sf0001, tmp_path, monkeypatch):
+    state = str(tmp_path / "nightly")
+    nightly.nightly_refresh(spark, sf0001, state, "2021-02-10", stop_after="apply_label_corrections")
+
+    def resolve_again(rows):
+        raise AssertionError("versions are resolved again")
+
+    monkeypatch.setattr(nightly, "fact_rows", resolve_again)
+    nightly.nightly_refresh(spark, sf0001, state, "2021-02-10", stop_after="daily_summary")
+    path = spark.read.parquet(f"{state}/_steps").where("step = 'apply_label_corrections'").first().path
+    facts = spark.read.parquet(path)
+    view = spark.table("daily_summary")
+    assert view.count() > 0 and view.exceptAll(reports.daily_summary(facts)).isEmpty()
