@@ -61,7 +61,11 @@ class WordIds:
 
     def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and where each text's begin."""
-        at = pc.index_in(words.values, value_set=self.words).fill_null(-1).to_numpy().copy()
+        # Kept words are looked up among the block's, as a table of all kept words would cost far more to build.
+        places = pc.index_in(self.words, value_set=words.values).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        at = np.full(len(words.values), -1)
+        at[places[known]] = known
         missing = np.flatnonzero(at < 0)
         if len(missing):
             if len(self.words) + len(missing) > self.most:
@@ -71,7 +75,7 @@ class WordIds:
             order = pc.sort_indices(new)
             new = new.take(order)
             at[missing[order.to_numpy()]] = len(self.words) + np.arange(len(new))
-            ids, sizes = self.encode(new.to_pylist())
+            ids, sizes = self.encode(new.to_numpy(zero_copy_only=False).tolist())
             self.words = pa.concat_arrays([self.words, new])
             self.ids = np.concatenate([self.ids, np.asarray(ids, np.int32)])
             self.sizes = np.concatenate([self.sizes, np.asarray(sizes, np.int64)])

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from cardrisk.llm.grammar import compress
 from cardrisk.llm.tokens import read_tokens, token_ids, word_ids, write_tokens
+from cardrisk.llm.words import WordIds, split_words
 from cardrisk.session import scratch_path
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -39,6 +40,31 @@ def test_compression_needs_little_memory():
         tracemalloc.stop()
 
 
+def lengths(words):
+    return [len(word) for word in words], [1] * len(words)
+
+
+def test_few_words_need_no_table_of_all_kept_words():
+    known = WordIds(lengths)
+    known.of(split_words(pa.array([" ".join(map(str, range(500_000)))])))
+    default = pa.default_memory_pool()
+    pool = pa.proxy_memory_pool(default)
+    pa.set_memory_pool(pool)
+    try:
+        ids, bounds = known.of(split_words(pa.array(["7 499999 new 77", None, "7"])))
+    finally:
+        pa.set_memory_pool(default)
+    assert ids.tolist() == [1, 6, 3, 2, 1] and bounds.tolist() == [0, 4, 4, 5]
+    assert pool.max_memory() < 32 * 500_000
+
+
+def test_forgotten_words_are_encoded_again():
+    known, rng = WordIds(lengths, most=60), random.Random(4)
+    for _ in range(40):
+        words = ["x" * rng.randint(1, 90) for _ in range(50)]
+        assert known.of(split_words(pa.array([" ".join(words)])))[0].tolist() == [len(word) for word in words]
+
+
 def made_up_texts():
     rng = random.Random(1)
     texts = ["", " ", "It's <|endoftext|> a<|startoftext|>b", "nb\xa0sp em \x1cfs", "É ́x İ Σς ſ", "日本 3,5% don't!!", "\x00 \x85"]
